@@ -237,3 +237,14 @@ def bigram_count(spark: SparkSession, tables: str) -> DataFrame:
     return pairs.groupBy(F.col("_p.first").alias("first"), F.col("_p.second").alias("second")).agg(
         F.count(F.lit(1)).alias("cnt")
     )
+
+
+def common_words(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Words counted in both tables ``a`` and ``b`` (each ``word, cnt``): ``word, cnt_lines, cnt_files``.
+
+    Both sides are already one row per word, so the join pairs at most one row
+    with one row per word and cannot blow up on a frequent word.
+    """
+    return a.select("word", F.col("cnt").alias("cnt_lines")).join(
+        b.select("word", F.col("cnt").alias("cnt_files")), on="word", how="inner"
+    )

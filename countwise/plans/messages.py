@@ -33,8 +33,18 @@ MERGED_CORPUS_STREAM_COUNTS_SQL = (
 
 
 def distinct_messages(stream_rows: DataFrame) -> DataFrame:
-    """One row per ``event_id``; redeliveries agree in text and source, so any copy will do."""
-    return stream_rows.dropDuplicates(["event_id"])
+    """One row per ``event_id``: its first delivery, with ``first_arrival`` the earliest arrival time.
+
+    Redeliveries carry the same text and source; should copies ever disagree,
+    the first one delivered (earliest arrival, then smallest fields) is kept,
+    so the choice never depends on partitioning.  Message groups are a few rows
+    each, so the aggregate never concentrates work on one key.
+    """
+    cols = [c for c in ("event_time", "source", "line") if c in stream_rows.columns]
+    first = F.min(F.struct("arrival_time", *cols)).alias("_m")
+    return stream_rows.groupBy("event_id").agg(first).select(
+        "event_id", *[F.col(f"_m.{c}").alias(c) for c in cols], F.col("_m.arrival_time").alias("first_arrival")
+    )
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -45,18 +55,18 @@ def utc_day(ts: Column | str) -> Column:
 
 def word_count_by_source(spark: SparkSession, tables: str) -> DataFrame:
     """Per source channel (NULL as one group) and word, occurrences over distinct messages."""
-    msgs = distinct_messages(read_table(spark, tables, "line_stream").select("event_id", "source", "line"))
+    msgs = distinct_messages(read_table(spark, tables, "line_stream").select("event_id", "arrival_time", "source", "line"))
     return word_count(msgs, "line", by=("source",))
 
 
 def daily_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Per UTC day of event time and word, occurrences over distinct messages, late ones included."""
-    msgs = distinct_messages(read_table(spark, tables, "line_stream").select("event_id", "event_time", "line"))
+    msgs = distinct_messages(read_table(spark, tables, "line_stream").select("event_id", "arrival_time", "event_time", "line"))
     return word_count(msgs.withColumn("day", utc_day("event_time")), "line", by=("day",))
 
 
 def merge_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts of the distinct lines of ``text_lines`` and of the distinct messages, merged per word."""
     corpus = word_count(distinct_lines(read_table(spark, tables, "text_lines").select("path", "line_no", "line")), "line")
-    stream = word_count(distinct_messages(read_table(spark, tables, "line_stream").select("event_id", "line")), "line")
+    stream = word_count(distinct_messages(read_table(spark, tables, "line_stream").select("event_id", "arrival_time", "line")), "line")
     return merge(corpus, stream)

@@ -1,6 +1,7 @@
 """Estimates that read every row once and keep bounded state per task.
 
-* distinct counts: HyperLogLog++ with a 0.5 % relative standard deviation;
+* distinct counts: a HyperLogLog sketch with 2^16 buckets (relative standard
+  error about 0.4 %), kept as one binary buffer per task;
 * frequent words: a mergeable frequent-items sketch, so no per-word shuffle;
 * quantiles: Greenwald-Khanna summaries with rank error 1/10000;
 * join size: the exact sum of per-key products over per-key counts, which never
@@ -17,18 +18,22 @@ from countwise.operators.joins import join_cardinality
 from countwise.operators.text import distinct_lines
 from countwise.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.005
+# Log2 of the number of buckets of the distinct-count sketch.
+DISTINCT_LG_K = 16
 # Items tracked by the frequent-items sketch; its a-priori error is about 3.5 N / this.
 TOP_K_ITEMS_TRACKED = 100_000
 # Accuracy of the quantile summaries (rank error about 1 / this).
 QUANTILE_ACCURACY = 10_000
 
 
+def _approx_distinct(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), DISTINCT_LG_K)).cast("long")
+
+
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
     """One row: ``n_words``, an estimate of the number of distinct tokens of ``text_lines``."""
     words = read_table(spark, tables, "text_lines").select(F.explode(tokens("line")).alias("word"))
-    return words.agg(F.approx_count_distinct("word", DISTINCT_RSD).cast("long").alias("n_words"))
+    return words.agg(_approx_distinct("word").alias("n_words"))
 
 
 def approx_top_k_words(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
@@ -67,4 +72,4 @@ def approx_join_cardinality(spark: SparkSession, tables: str) -> DataFrame:
 def approx_distinct_join_keys(spark: SparkSession, tables: str) -> DataFrame:
     """One row: ``n_keys``, an estimate of the distinct non-NULL ``k`` of ``right_records``."""
     right = read_table(spark, tables, "right_records").select("k")
-    return right.agg(F.approx_count_distinct("k", DISTINCT_RSD).cast("long").alias("n_keys"))
+    return right.agg(_approx_distinct("k").alias("n_keys"))

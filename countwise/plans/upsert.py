@@ -36,4 +36,4 @@ def incremental_word_count_upsert(spark: SparkSession, tables: str) -> DataFrame
     batch = distinct_lines(read_table(spark, tables, "text_lines").select("path", "line_no", "line"))
     upsert_text_batch(table, "text-lines", batch)
     upsert_text_batch(table, "text-lines", batch)
-    return table.read()
+    return table.read().select("word", "cnt")

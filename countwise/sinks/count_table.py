@@ -1,70 +1,68 @@
-"""A keyed count table that takes upserts exactly once.
+"""A keyed table of counts that takes upserts exactly once.
 
 Without a table format that offers MERGE, the table is kept as numbered
 Parquet snapshots plus a ledger of applied batches:
 
-    <root>/data/version=N/   one complete snapshot of (key, value)
+    <root>/data/version=N/   one complete snapshot: key, value columns
     <root>/ledger/           one row per applied batch: batch_id, version
 
 An upsert reads the latest snapshot, merges the batch's rows by key with a full
-outer join (one shuffle on the key), writes snapshot N+1, and only then appends
-its batch id to the ledger.  A batch id already in the ledger is skipped, so a
-rerun, or a restart after a failure, never adds a batch twice.  A snapshot
-written by a run that failed before its ledger row is never read, and is
-overwritten when the batch is retried.
+outer join (one shuffle on the key; NULL keys match each other), writes
+snapshot N+1, and only then appends its batch id to the ledger.  A batch id
+already in the ledger is skipped, so a rerun, or a restart after a failure,
+never applies a batch twice.  A snapshot written by a run that failed before
+its ledger row is never read, and is overwritten when the batch is retried.
+The ledger holds one row per batch, so reading it is cheap.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 _LEDGER_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("version", LongType(), False)])
 
 
 class CountTable:
-    """Upsertable ``key -> value`` table at ``root`` (a folder shared by all executors)."""
+    """Upsertable table of ``key -> values`` at ``root``, a folder shared by all executors."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "word", value: str = "cnt"):
+    def __init__(self, spark: SparkSession, root: str, key: str = "word", values: Sequence[str] | str = "cnt"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
-        self.value = value
+        self.values = [values] if isinstance(values, str) else list(values)
 
-    def _ledger(self) -> DataFrame | None:
+    def _ledger_rows(self) -> list:
         try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/ledger")
+            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
         except AnalysisException:
-            return None
+            return []
 
     def _state(self) -> tuple[int, set[str]]:
-        ledger = self._ledger()
-        if ledger is None:
-            return 0, set()
-        rows = ledger.collect()
-        version = max((r.version for r in rows), default=0)
-        return version, {r.batch_id for r in rows}
+        rows = self._ledger_rows()
+        return max((r.version for r in rows), default=0), {r.batch_id for r in rows}
 
     def applied(self, batch_id: str) -> bool:
         """Whether ``batch_id`` has already been applied."""
         return str(batch_id) in self._state()[1]
 
-    def read(self) -> DataFrame:
-        """The latest snapshot as ``key, value``; empty before the first upsert."""
+    def read(self) -> DataFrame | None:
+        """The latest snapshot, or None before the first upsert."""
         version, _ = self._state()
-        schema = StructType([StructField(self.key, StringType(), True), StructField(self.value, LongType(), True)])
         if version == 0:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/data/version={version}")
+            return None
+        return self.spark.read.parquet(f"{self.root}/data/version={version}")
 
     def upsert(self, batch_id: str, updates: DataFrame, mode: str = "add") -> bool:
-        """Fold ``updates`` (``key, value``, one row per key) into the table; False if already applied.
+        """Fold ``updates`` (key and value columns, one row per key) in; False if the batch was applied.
 
         ``mode="add"`` adds each update to the stored value (0 when absent);
-        ``mode="replace"`` stores the update's value in place of the old one.
-        Keys absent from ``updates`` keep their value.
+        ``mode="replace"`` stores the update's values in place of the old ones.
+        Keys absent from ``updates`` keep their values.
         """
         if mode not in ("add", "replace"):
             raise ValueError("mode must be 'add' or 'replace'")
@@ -72,16 +70,28 @@ class CountTable:
         version, done = self._state()
         if batch_id in done:
             return False
-        k, v = self.key, self.value
-        upd = updates.select(F.col(k), F.col(v).cast("long").alias("_new"))
-        cur = self.read().select(F.col(k), F.col(v).alias("_old"))
-        merged = cur.join(upd, on=k, how="full_outer")
-        if mode == "add":
-            value = F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))
+        k = self.key
+        upd = updates.select(F.col(k).alias("_k_new"), *[F.col(v).cast("long").alias(f"_new_{v}") for v in self.values])
+        current = self.read()
+        if current is None:
+            merged = upd.select(
+                F.col("_k_new").alias(k), *[F.col(f"_new_{v}").alias(v) for v in self.values]
+            )
         else:
-            value = F.when(F.col("_new").isNotNull(), F.col("_new")).otherwise(F.col("_old"))
+            cur = current.select(F.col(k).alias("_k_old"), *[F.col(v).alias(f"_old_{v}") for v in self.values])
+            joined = cur.join(upd, F.col("_k_old").eqNullSafe(F.col("_k_new")), "full_outer")
+            # A row came from the batch when its batch key is set, or both keys are NULL and it matched.
+            has_new = F.col(f"_new_{self.values[0]}").isNotNull()
+            outs = []
+            for v in self.values:
+                old, new = F.col(f"_old_{v}"), F.col(f"_new_{v}")
+                if mode == "add":
+                    outs.append((F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).cast("long").alias(v))
+                else:
+                    outs.append(F.when(has_new, new).otherwise(old).cast("long").alias(v))
+            merged = joined.select(F.when(has_new, F.col("_k_new")).otherwise(F.col("_k_old")).alias(k), *outs)
         nxt = version + 1
-        merged.select(k, value.cast("long").alias(v)).write.mode("overwrite").parquet(f"{self.root}/data/version={nxt}")
+        merged.write.mode("overwrite").parquet(f"{self.root}/data/version={nxt}")
         self.spark.createDataFrame([(batch_id, nxt)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/ledger"
         )
