@@ -27,8 +27,10 @@ def parse_count_line(col: Column | str) -> Column:
     """
     line = F.col(col) if isinstance(col, str) else col
     parts = F.split(line, "\t", -1)
-    word = F.element_at(parts, 1)
-    digits = F.element_at(parts, 2)
+    # try_element_at: the count may be missing, and under ANSI rules a plain
+    # element_at would fail the job even though the size check rejects the line.
+    word = F.try_element_at(parts, F.lit(1))
+    digits = F.try_element_at(parts, F.lit(2))
     parsed = digits.try_cast("long")
     valid = (
         line.isNotNull()

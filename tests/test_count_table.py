@@ -1,0 +1,19 @@
+from countwise.session import fresh_dir
+from countwise.sinks.count_table import CountTable
+
+
+def test_upsert_adds_once_per_batch(spark):
+    table = CountTable(spark, fresh_dir(spark, "t"))
+    assert table.read() is None
+    assert table.upsert("b1", spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt long"))
+    assert not table.upsert("b1", spark.createDataFrame([("a", 2), ("b", 1)], "word string, cnt long"))
+    assert table.upsert("b2", spark.createDataFrame([("a", 3), ("c", 5)], "word string, cnt long"))
+    assert sorted(table.read().collect()) == [("a", 5), ("b", 1), ("c", 5)]
+
+
+def test_replace_with_null_key_and_several_values(spark):
+    table = CountTable(spark, fresh_dir(spark, "t"), key="source", values=["n", "m"])
+    schema = "source string, n long, m long"
+    table.upsert("1", spark.createDataFrame([(None, 1, 10), ("x", 2, 20)], schema), mode="replace")
+    table.upsert("2", spark.createDataFrame([(None, 3, 30)], schema), mode="replace")
+    assert sorted(table.read().collect(), key=str) == sorted([(None, 3, 30), ("x", 2, 20)], key=str)
