@@ -131,7 +131,7 @@ def document_frequency(spark: SparkSession, tables: str) -> DataFrame:
     the per-word count, so no distinct-aggregate is needed.
     """
     per_file = word_count_by_file(spark, tables)
-    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    return per_file.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("n_files"))
 
 
 def top_k_words(spark: SparkSession, tables: str, k: int = 100) -> DataFrame:
@@ -155,7 +155,9 @@ def tf_idf(spark: SparkSession, tables: str) -> DataFrame:
     n_files = lines.select("path").distinct().count()
     per_file = word_count_by_file(spark, tables)
     totals = per_file.groupBy("path").agg(F.sum("cnt").alias("_total"))
-    dfreq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    # Counting files with cnt > 0 keeps the per-file count in every branch, so the
+    # three branches share one plan for it and adaptive execution reuses its shuffle.
+    dfreq = per_file.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("_df"))
     tf = F.col("cnt") / F.col("_total")
     idf = F.log(F.lit(float(n_files)) / F.col("_df"))
     return (
@@ -171,29 +173,25 @@ def _line_sizes(spark: SparkSession, tables: str) -> DataFrame:
 def corpus_stats(spark: SparkSession, tables: str) -> DataFrame:
     """One row: rows, files, distinct lines, NULL and blank lines, tokens and distinct words.
 
-    Three independent aggregates (raw rows, distinct lines, distinct words) are
-    computed as one-row tables and put side by side with a join on a constant
-    one-row key, so the result stays lazy.
+    Three independent one-row aggregates (raw rows, distinct lines, distinct
+    words) are stacked with a union, each filling its own columns, and folded
+    into one row by a final aggregate over those three rows.
     """
-    lines = _lines(spark, tables)
-    raw = lines.agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("path").alias("n_files"))
+    names = ["n_rows", "n_files", "n_lines", "n_null_lines", "n_blank_lines", "n_tokens", "n_words"]
+
+    def fill(df: DataFrame) -> DataFrame:
+        return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast("long").alias(c) for c in names])
+
+    raw = _lines(spark, tables).agg(F.count(F.lit(1)).alias("n_rows"), F.countDistinct("path").alias("n_files"))
     per_line = _line_sizes(spark, tables).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("_null"), 1)).alias("n_null_lines"),
         F.count(F.when(~F.col("_null") & (F.col("_n") == 0), 1)).alias("n_blank_lines"),
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n_tokens"),
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n_tokens"),
     )
     words = distinct_lines_word_count(spark, tables).agg(F.count(F.lit(1)).alias("n_words"))
-    one = F.lit(1)
-    res = (
-        raw.withColumn("_one", one)
-        .join(F.broadcast(per_line.withColumn("_one", one)), "_one")
-        .join(F.broadcast(words.withColumn("_one", one)), "_one")
-    )
-    return res.select(
-        *[F.col(c).cast("long").alias(c) for c in
-          ("n_rows", "n_files", "n_lines", "n_null_lines", "n_blank_lines", "n_tokens", "n_words")]
-    )
+    stacked = fill(raw).unionByName(fill(per_line)).unionByName(fill(words))
+    return stacked.agg(*[F.max(c).cast("long").alias(c) for c in names])
 
 
 def file_line_stats(spark: SparkSession, tables: str) -> DataFrame:
