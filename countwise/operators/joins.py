@@ -33,7 +33,26 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on=keys, how="inner")
 
 
-def inner_join_partitioned(left: DataFrame, right: DataFrame, on: str | Sequence[str], n: int) -> DataFrame:
+def _heavy_keys(df: DataFrame, key: str, n: int) -> dict:
+    """Keys holding more than 1/(2n) of ``df``'s rows, with their estimated row counts.
+
+    At most 2n keys can pass that bar, so the result has a proven size bound.
+    One aggregation pass with a frequent-items sketch finds them: no shuffle of
+    keys, bounded memory per task.
+    """
+    row = df.agg(
+        F.expr(f"approx_top_k({key}, {2 * n}, 10000)").alias("top"),
+        F.count(F.lit(1)).alias("total"),
+    ).first()
+    total = row["total"] or 0
+    if total == 0 or row["top"] is None:
+        return {}
+    return {t["item"]: t["count"] for t in row["top"] if t["item"] is not None and t["count"] * 2 * n > total}
+
+
+def inner_join_partitioned(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], n: int, salt_heavy_keys: bool = True
+) -> DataFrame:
     """The same inner join, run by exactly ``n`` join tasks.
 
     Repartitioning the inputs is not enough: when ``n`` is below
@@ -44,6 +63,13 @@ def inner_join_partitioned(left: DataFrame, right: DataFrame, on: str | Sequence
     stage has exactly ``n`` tasks.  The inputs reach the child through global
     temporary views.  The caller's session settings are left unchanged; the
     returned DataFrame belongs to the child session.
+
+    With skew splitting off, a key holding a large share of one side would land
+    in one task.  With a single join key and ``salt_heavy_keys``, keys holding
+    more than 1/(2n) of either side are salted: on the side where the key is
+    heavier its rows get a salt drawn from [0, n), on the other side its rows
+    are repeated once per salt, and the join matches on (key, salt).  Every pair
+    still meets exactly once; the key's work spreads over the n tasks.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -65,13 +91,42 @@ def inner_join_partitioned(left: DataFrame, right: DataFrame, on: str | Sequence
     db = child.conf.get("spark.sql.globalTempDatabase", "global_temp")
     l2 = child.table(f"{db}.{left_view}")
     r2 = child.table(f"{db}.{right_view}")
-    joined = l2.hint("merge").join(r2, on=keys, how="inner")
+    if salt_heavy_keys and len(keys) == 1 and n > 1:
+        joined = _salted_join(l2, r2, keys[0], n)
+    else:
+        joined = l2.hint("merge").join(r2, on=keys, how="inner")
     joined.columns  # resolve the plan before the views go away
     child.catalog.dropGlobalTempView(left_view)
     child.catalog.dropGlobalTempView(right_view)
     return joined
 
 
+def _salted_join(left: DataFrame, right: DataFrame, key: str, n: int) -> DataFrame:
+    heavy_left = _heavy_keys(left, key, n)
+    heavy_right = _heavy_keys(right, key, n)
+    if not heavy_left and not heavy_right:
+        return left.hint("merge").join(right, on=key, how="inner")
+    heavy = set(heavy_left) | set(heavy_right)
+    # For each heavy key, draw salts on the side where it is heavier; repeat the other side.
+    spread_right = [k for k in heavy if heavy_right.get(k, 0) >= heavy_left.get(k, 0)]
+    spread_left = [k for k in heavy if heavy_right.get(k, 0) < heavy_left.get(k, 0)]
+    every_salt = F.sequence(F.lit(0), F.lit(n - 1))
+    drawn = F.floor(F.rand(17) * n).cast("int")
+
+    def salted(df: DataFrame, draw: list, repeat: list) -> DataFrame:
+        k = F.col(key)
+        salt = (
+            F.when(k.isin(draw), F.array(drawn))
+            .when(k.isin(repeat), every_salt)
+            .otherwise(F.array(F.lit(0)))
+        )
+        return df.withColumn("_salt", F.explode(salt))
+
+    l2 = salted(left, spread_left, spread_right)
+    r2 = salted(right, spread_right, spread_left)
+    return l2.hint("merge").join(r2, on=[key, "_salt"], how="inner").drop("_salt")
+
+
 def _key_counts(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
     nonnull = F.lit(True)
     for k in keys:

@@ -51,3 +51,20 @@ def test_hot_key_join_matches_brute_force(spark):
     expected = sorted((lk, lv, rv) for lk, lv in left for rk, rv in right if lk is not None and lk == rk)
     res = inner_join(spark.createDataFrame(left, "k long, lv string"), spark.createDataFrame(right, "k long, rv string"), "k")
     assert sorted(tuple(r) for r in res.collect()) == expected
+
+
+@pytest.mark.parametrize("n", [1, 4, 12])
+def test_partitioned_join_salts_a_hot_key_and_keeps_rows(spark, n):
+    # A made-up hot key 42 holding most of the right side, plus a hot key 7 on the left.
+    left = [(42, f"l{i}") for i in range(3)] + [(7, f"h{i}") for i in range(400)] + [(i, f"l{i}") for i in range(60)]
+    right = [(42, f"r{i}") for i in range(900)] + [(7, "x"), (7, "y")] + [(i % 70, f"r{i}") for i in range(300)] + [(None, "n")]
+    expected = sorted((lk, lv, rv) for lk, lv in left for rk, rv in right if lk is not None and lk == rk)
+    res = inner_join_partitioned(
+        spark.createDataFrame(left, "k long, lv string"), spark.createDataFrame(right, "k long, rv string"), "k", n
+    )
+    assert res.rdd.getNumPartitions() == n
+    rows = res.collect()
+    assert sorted(tuple(r) for r in rows) == expected
+    if n > 1:
+        per_task = res.rdd.glom().map(len).collect()
+        assert max(per_task) < len(expected) * 0.6
