@@ -68,3 +68,16 @@ def test_partitioned_join_salts_a_hot_key_and_keeps_rows(spark, n):
     if n > 1:
         per_task = res.rdd.glom().map(len).collect()
         assert max(per_task) < len(expected) * 0.6
+
+
+def test_copies_join_only_themselves(spark, data_dir):
+    from countwise.plans.benchmark import copies_of, timed_join_workload
+
+    tables = f"{data_dir}/sf0.001"
+    left = spark.read.parquet(f"{tables}/left_records.parquet").select("k", "lv")
+    right = spark.read.parquet(f"{tables}/right_records.parquet").select("k", "rv")
+    base = inner_join(left, right, "k").count()
+    assert inner_join_partitioned(copies_of(left, 3), copies_of(right, 3), ["k", "_copy"], 4).count() == 3 * base
+    rows = timed_join_workload(spark, tables).collect()
+    assert len(rows) == 14
+    assert all(r.output_rows == base * r.copies and r.seconds > 0 for r in rows)
