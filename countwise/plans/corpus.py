@@ -15,7 +15,7 @@ from countwise.operators.keyed import number_by_key
 from countwise.operators.ranking import top_k, top_k_per_group
 from countwise.operators.text import distinct_lines, word_count as count_words
 from countwise.operators.text import explode_tokens as explode_tokens_op
-from countwise.sources.tables import read_table
+from countwise.sources.tables import read_table, spread_to_cores
 
 # Reference SQL over a view per table; <TOK> is DuckDB's tokenizer for the same pattern.
 _TOK = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
@@ -94,7 +94,7 @@ def _distinct(spark: SparkSession, tables: str) -> DataFrame:
 
 def word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences of every distinct token of ``text_lines.line``, every row as given."""
-    return count_words(_lines(spark, tables).select("line"), "line")
+    return count_words(spread_to_cores(_lines(spark, tables).select("line")), "line")
 
 
 def distinct_lines_word_count(spark: SparkSession, tables: str) -> DataFrame:

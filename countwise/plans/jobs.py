@@ -19,7 +19,7 @@ from countwise.operators.text import distinct_lines, word_count
 from countwise.plans import countfiles
 from countwise.session import fresh_dir
 from countwise.sinks.kv_text import kv_text_sink, read_kv_text
-from countwise.sources.tables import read_table
+from countwise.sources.tables import read_table, spread_to_cores
 from countwise.sources.text import text_scan
 
 
@@ -36,7 +36,7 @@ def word_count_job(
     recursive: bool = False,
 ) -> None:
     """Count every token of the text files at ``input`` and write sorted count files to ``output``."""
-    lines = text_scan(spark, input, recursive=recursive)
+    lines = spread_to_cores(text_scan(spark, input, recursive=recursive))
     write_word_counts(word_count(lines, "line"), output, single_file=single_file)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countwise.operators.keyed import sum_by_key
 from countwise.operators.text import word_count
-from countwise.sources.tables import read_table
+from countwise.sources.tables import read_table, spread_to_cores
 
 # Reference SQL over a view per table.
 DOCUMENTS_WORD_COUNT_SQL = (
@@ -20,7 +20,7 @@ LINEITEM_SUM_BY_SUPPLIER_SQL = (
 
 def documents_word_count(spark: SparkSession, tables: str) -> DataFrame:
     """Occurrences of every distinct token of ``documents.text``: ``word, cnt``."""
-    return word_count(read_table(spark, tables, "documents").select("text"), "text")
+    return word_count(spread_to_cores(read_table(spark, tables, "documents").select("text")), "text")
 
 
 def lineitem_sum_by_supplier(spark: SparkSession, tables: str) -> DataFrame:

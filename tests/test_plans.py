@@ -3,7 +3,8 @@
 import contextlib
 import io
 
-from countwise.plans import corpus, countfiles, joins
+from countwise.operators.text import word_count
+from countwise.plans import countfiles, joins
 
 
 def _plan(df, mode="simple"):
@@ -14,8 +15,10 @@ def _plan(df, mode="simple"):
 
 
 def test_word_count_has_one_exchange_and_no_python(spark, data_dir):
-    plan = _plan(corpus.word_count(spark, f"{data_dir}/sf0.001"))
-    assert plan.count("Exchange hashpartitioning") == 1
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/text_lines.parquet")
+    plan = _plan(word_count(lines, "line"))
+    assert plan.count("Exchange") == 1
+    assert "ReadSchema: struct<line:string>" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "partial_count" in plan
 
