@@ -56,6 +56,7 @@ def test_join_is_sum_of_products_for_any_partitioning(spark, left, right, n):
     assert sorted((tuple(r) for r in inner_join(ldf, rdf, "k").collect()), key=str) == expected
     got = inner_join_partitioned(ldf, rdf, "k", n)
     assert sorted((tuple(r) for r in got.collect()), key=str) == expected
-    if left and right:
-        # With an empty side the optimizer replaces the join by an empty relation.
+    if any(k is not None for k, _ in left) and any(k is not None for k, _ in right):
+        # A side with no non-NULL key is known empty when planning small local
+        # inputs, and the optimizer replaces the join by an empty relation.
         assert got.rdd.getNumPartitions() == n
