@@ -17,7 +17,7 @@ from countwise.operators.text import distinct_lines, word_count as count_words
 from countwise.operators.text import explode_tokens as explode_tokens_op
 from countwise.sources.tables import read_table, spread_to_cores
 
-# Reference SQL over a view per table; <TOK> is DuckDB's tokenizer for the same pattern.
+# The same results in SQL over one view per table, for checking with another engine (DuckDB).
 _TOK = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
 _DISTINCT = "(SELECT DISTINCT path, line_no, line FROM text_lines)"
 

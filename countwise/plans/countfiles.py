@@ -16,7 +16,7 @@ from countwise.operators.keyed import sum_by_key as sum_values
 from countwise.operators.text import distinct_lines
 from countwise.sources.tables import read_table
 
-# Reference SQL over a view per table (DuckDB regular expressions).
+# The same results in SQL over one view per table, for checking with another engine (DuckDB).
 _VALID = (
     "line IS NOT NULL AND len(string_split(line, chr(9))) = 2 AND split_part(line, chr(9), 1) <> '' "
     "AND regexp_full_match(split_part(line, chr(9), 2), '-?[0-9]+') "

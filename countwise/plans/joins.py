@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from countwise.operators import joins as ops
 from countwise.sources.tables import read_table
 
-# Reference SQL over a view per table.
+# The same results in SQL over one view per table, for checking with another engine (DuckDB).
 INNER_JOIN_SQL = "SELECT l.k, l.lv, r.rv FROM left_records l JOIN right_records r ON l.k = r.k"
 JOIN_KEY_MULTIPLICITY_SQL = (
     "SELECT k, n_left, n_right, n_left * n_right AS n_pairs FROM "

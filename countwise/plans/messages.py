@@ -14,7 +14,7 @@ from countwise.operators.keyed import merge_counts as merge
 from countwise.operators.text import distinct_lines, word_count
 from countwise.sources.tables import read_table
 
-# Reference SQL over a view per table.
+# The same results in SQL over one view per table, for checking with another engine (DuckDB).
 _TOK = r"regexp_extract_all(line, '[^ \t\n\r\f]+')"
 _MESSAGES = "(SELECT DISTINCT ON (event_id) event_id, event_time, source, line FROM line_stream)"
 WORD_COUNT_BY_SOURCE_SQL = (

@@ -8,7 +8,7 @@ from countwise.operators.keyed import sum_by_key
 from countwise.operators.text import word_count
 from countwise.sources.tables import read_table, spread_to_cores
 
-# Reference SQL over a view per table.
+# The same results in SQL over one view per table, for checking with another engine (DuckDB).
 DOCUMENTS_WORD_COUNT_SQL = (
     r"SELECT word, count(*) AS cnt FROM (SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word "
     "FROM documents) GROUP BY word"

@@ -10,7 +10,7 @@ from countwise.session import fresh_dir
 from countwise.sinks.count_table import CountTable
 from countwise.sources.tables import read_table
 
-# Reference SQL over a view per table: existing totals plus the batch's counts.
+# The same result in SQL over one view per table: existing totals plus the batch's counts.
 UPSERTED_TOTALS_SQL = (
     f"WITH e AS ({countfiles.MERGED_WORD_TOTALS_SQL}), "
     r"b AS (SELECT word, count(*) AS cnt FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word "
