@@ -34,7 +34,8 @@ def text_scan(
 
     ``recursive=True`` descends into sub-directories (without it, Spark skips a
     plain sub-directory that sits beside files).  ``with_path=True`` adds the
-    full URI of each line's file from the scan's file metadata.  Only the line
+    full URI of each line's file from the scan's file metadata (URI-encoded,
+    so a space in a name reads ``%20``).  Only the line
     is selected, so ``k=v`` directory names never turn into extra columns.
     """
     paths = [path] if isinstance(path, str) else list(path)
@@ -42,6 +43,10 @@ def text_scan(
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     raw = reader.text(paths)
+    # Spark's listing still takes _metadata, _common_metadata and "_k=v" names,
+    # which the line reader skips; the file-name filter prunes them before reading.
+    name = F.col("_metadata.file_name")
+    raw = raw.where(~(name.startswith("_") | name.startswith(".")))
     line = F.make_valid_utf8(F.col("value")).alias("line")
     if with_path:
         return raw.select(F.col("_metadata.file_path").alias("path"), line)

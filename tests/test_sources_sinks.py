@@ -37,6 +37,8 @@ def test_hidden_files_skipped_and_gzip_read(spark, scratch):
     _write(scratch, "b.gz", gzip.compress(b"\xef\xbb\xbfzipped\nline"))
     _write(scratch, "_x", b"hidden\n")
     _write(scratch, ".y", b"hidden\n")
+    _write(scratch, "_metadata", b"hidden\n")
+    _write(scratch, "_a=b", b"hidden\n")
     assert _lines(text_scan(spark, scratch)) == sorted(["plain", "zipped", "line"])
 
 
