@@ -40,3 +40,15 @@ def test_quantiles_within_rank_error(spark, data_dir):
     for frac, v in ((0.5, q.p50), (0.9, q.p90), (0.99, q.p99)):
         assert sum(s < v for s in sizes) <= (frac + 0.01) * total
         assert sum(s <= v for s in sizes) >= (frac - 0.01) * total
+
+
+def test_frequent_items_counts_are_upper_bounds_when_saturated(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.01")
+    lines = spark.read.parquet(f"{tables}/text_lines.parquet").select("path", "line_no", "line").distinct()
+    words = lines.select(F.explode(tokens("line")).alias("word"))
+    exact = {r.word: r.cnt for r in corpus.distinct_lines_word_count(spark, tables).collect()}
+    total = sum(exact.values())
+    # 256 tracked items against about 20,000 distinct words: the sketch must evict.
+    top = words.agg(F.expr("approx_top_k(word, 100, 256)").alias("t")).first()["t"]
+    for item in top:
+        assert exact[item["item"]] <= item["count"] <= exact[item["item"]] + 3.5 * total / 256
