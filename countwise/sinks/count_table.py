@@ -50,13 +50,15 @@ class CountTable:
         """Whether ``batch_id`` has already been applied."""
         return str(batch_id) in self._state()[1]
 
-    def read(self) -> DataFrame | None:
-        """The latest snapshot, or None before the first upsert."""
-        version, _ = self._state()
+    def _snapshot(self, version: int) -> DataFrame | None:
         if version == 0:
             return None
         return self.spark.read.parquet(f"{self.root}/data/version={version}")
 
+    def read(self) -> DataFrame | None:
+        """The latest snapshot, or None before the first upsert."""
+        return self._snapshot(self._state()[0])
+
     def upsert(self, batch_id: str, updates: DataFrame, mode: str = "add") -> bool:
         """Fold ``updates`` (key and value columns, one row per key) in; False if the batch was applied.
 
@@ -72,7 +74,7 @@ class CountTable:
             return False
         k = self.key
         upd = updates.select(F.col(k).alias("_k_new"), *[F.col(v).cast("long").alias(f"_new_{v}") for v in self.values])
-        current = self.read()
+        current = self._snapshot(version)
         if current is None:
             merged = upd.select(
                 F.col("_k_new").alias(k), *[F.col(f"_new_{v}").alias(v) for v in self.values]
