@@ -58,7 +58,7 @@ def timed_join_workload(spark: SparkSession, tables: str) -> DataFrame:
         copies = int(round(gb / 0.8))
         joined = inner_join_partitioned(copies_of(left, copies), copies_of(right, copies), ["k", "_copy"], partitions)
         start = time.perf_counter()
-        joined.write.format("noop").mode("overwrite").save()
+        joined.write.format("noop").mode("append").save()
         seconds = time.perf_counter() - start
         results.append((gb, partitions, copies, base_rows * copies, base_pairs * copies, round(seconds, 3), float(published)))
     return spark.createDataFrame(results, RESULT_SCHEMA)

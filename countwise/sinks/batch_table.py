@@ -1,0 +1,53 @@
+"""A table that takes each batch of rows exactly once, without ever deleting files.
+
+Every attempt at a batch is written to its own new folder, and only then is the
+batch recorded in a small ledger (batch id and folder).  The table is the union
+of the folders named in the ledger.  A batch already in the ledger is skipped;
+a folder left by an attempt that failed before its ledger row is never read.
+This gives ``foreachBatch`` writers the exactly-once behaviour Spark's file sink
+has, where a micro-batch may be replayed after a restart.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+_LEDGER_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("folder", StringType(), False)])
+
+
+class BatchTable:
+    """Exactly-once batches of rows under ``root``, a folder shared by all executors."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _ledger(self) -> dict[str, str]:
+        try:
+            rows = self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
+        except AnalysisException:
+            return {}
+        return {r.batch_id: r.folder for r in rows}
+
+    def append(self, batch_id: str, rows: DataFrame) -> bool:
+        """Write ``rows`` as batch ``batch_id`` unless that batch is already in; False if it was."""
+        batch_id = str(batch_id)
+        if batch_id in self._ledger():
+            return False
+        folder = f"{self.root}/data/batch-{uuid.uuid4().hex}"
+        rows.write.mode("errorifexists").parquet(folder)
+        self.spark.createDataFrame([(batch_id, folder)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/ledger"
+        )
+        return True
+
+    def read(self) -> DataFrame | None:
+        """All recorded batches as one DataFrame, or None before the first batch."""
+        folders = sorted(self._ledger().values())
+        if not folders:
+            return None
+        return self.spark.read.parquet(*folders)

@@ -3,20 +3,21 @@
 Without a table format that offers MERGE, the table is kept as numbered
 Parquet snapshots plus a ledger of applied batches:
 
-    <root>/data/version=N/   one complete snapshot: key, value columns
-    <root>/ledger/           one row per applied batch: batch_id, version
+    <root>/data/v<N>-<unique>/   one complete snapshot: key, value columns
+    <root>/ledger/               one row per applied batch: batch_id, version, folder
 
 An upsert reads the latest snapshot, merges the batch's rows by key with a full
 outer join (one shuffle on the key; NULL keys match each other), writes
-snapshot N+1, and only then appends its batch id to the ledger.  A batch id
-already in the ledger is skipped, so a rerun, or a restart after a failure,
-never applies a batch twice.  A snapshot written by a run that failed before
-its ledger row is never read, and is overwritten when the batch is retried.
-The ledger holds one row per batch, so reading it is cheap.
+snapshot N+1 to a new folder, and only then appends its batch id to the
+ledger.  A batch id already in the ledger is skipped, so a rerun, or a restart
+after a failure, never applies a batch twice.  A snapshot folder left by a run
+that failed before its ledger row is never read; the retry writes a new one,
+so no file is ever deleted.  The ledger holds one row per batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,7 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-_LEDGER_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("version", LongType(), False)])
+_LEDGER_SCHEMA = StructType(
+    [
+        StructField("batch_id", StringType(), False),
+        StructField("version", LongType(), False),
+        StructField("folder", StringType(), False),
+    ]
+)
 
 
 class CountTable:
@@ -42,22 +49,23 @@ class CountTable:
         except AnalysisException:
             return []
 
-    def _state(self) -> tuple[int, set[str]]:
+    def _state(self) -> tuple[int, str | None, set[str]]:
         rows = self._ledger_rows()
-        return max((r.version for r in rows), default=0), {r.batch_id for r in rows}
+        latest = max(rows, key=lambda r: r.version, default=None)
+        if latest is None:
+            return 0, None, set()
+        return latest.version, latest.folder, {r.batch_id for r in rows}
 
     def applied(self, batch_id: str) -> bool:
         """Whether ``batch_id`` has already been applied."""
-        return str(batch_id) in self._state()[1]
+        return str(batch_id) in self._state()[2]
 
-    def _snapshot(self, version: int) -> DataFrame | None:
-        if version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.root}/data/version={version}")
+    def _snapshot(self, folder: str | None) -> DataFrame | None:
+        return None if folder is None else self.spark.read.parquet(folder)
 
     def read(self) -> DataFrame | None:
         """The latest snapshot, or None before the first upsert."""
-        return self._snapshot(self._state()[0])
+        return self._snapshot(self._state()[1])
 
     def upsert(self, batch_id: str, updates: DataFrame, mode: str = "add") -> bool:
         """Fold ``updates`` (key and value columns, one row per key) in; False if the batch was applied.
@@ -69,12 +77,12 @@ class CountTable:
         if mode not in ("add", "replace"):
             raise ValueError("mode must be 'add' or 'replace'")
         batch_id = str(batch_id)
-        version, done = self._state()
+        version, folder, done = self._state()
         if batch_id in done:
             return False
         k = self.key
         upd = updates.select(F.col(k).alias("_k_new"), *[F.col(v).cast("long").alias(f"_new_{v}") for v in self.values])
-        current = self._snapshot(version)
+        current = self._snapshot(folder)
         if current is None:
             merged = upd.select(
                 F.col("_k_new").alias(k), *[F.col(f"_new_{v}").alias(v) for v in self.values]
@@ -93,8 +101,9 @@ class CountTable:
                     outs.append(F.when(has_new, new).otherwise(old).cast("long").alias(v))
             merged = joined.select(F.when(has_new, F.col("_k_new")).otherwise(F.col("_k_old")).alias(k), *outs)
         nxt = version + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/data/version={nxt}")
-        self.spark.createDataFrame([(batch_id, nxt)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
+        target = f"{self.root}/data/v{nxt:010d}-{uuid.uuid4().hex}"
+        merged.write.mode("errorifexists").parquet(target)
+        self.spark.createDataFrame([(batch_id, nxt, target)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/ledger"
         )
         return True

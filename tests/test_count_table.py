@@ -17,3 +17,15 @@ def test_replace_with_null_key_and_several_values(spark):
     table.upsert("1", spark.createDataFrame([(None, 1, 10), ("x", 2, 20)], schema), mode="replace")
     table.upsert("2", spark.createDataFrame([(None, 3, 30)], schema), mode="replace")
     assert sorted(table.read().collect(), key=str) == sorted([(None, 3, 30), ("x", 2, 20)], key=str)
+
+
+def test_batch_table_takes_each_batch_once(spark):
+    from countwise.sinks.batch_table import BatchTable
+
+    table = BatchTable(spark, fresh_dir(spark, "b"))
+    assert table.read() is None
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "word string, cnt long")
+    assert table.append("1", rows)
+    assert not table.append("1", rows)
+    assert table.append("2", rows.limit(1))
+    assert table.read().count() == 3
