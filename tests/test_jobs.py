@@ -60,3 +60,15 @@ def test_join_is_sum_of_products_for_any_partitioning(spark, left, right, n):
         # A side with no non-NULL key is known empty when planning small local
         # inputs, and the optimizer replaces the join by an empty relation.
         assert got.rdd.getNumPartitions() == n
+
+
+def test_command_line_word_count(spark, scratch):
+    from countwise.__main__ import main
+
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "wb") as fh:
+        fh.write(F1_INPUT)
+    main(["wordcount", src, os.path.join(scratch, "out"), "--single-file"])
+    names, data = _concat(os.path.join(scratch, "out"))
+    assert len(names) == 1 and data == F1_OUTPUT
