@@ -115,3 +115,32 @@ def run_count_delta(
         F.coalesce(F.sum(F.when(is_curr, F.col("cnt"))), F.lit(0)).cast("long").alias("cnt_curr"),
     )
     return res.withColumn("delta", (F.col("cnt_curr") - F.col("cnt_prev")).cast("long"))
+
+
+RUN_SUMMARY_SQL = (
+    f"WITH d AS (SELECT path, line_no, line, coalesce({_VALID}, false) AS ok FROM {_LINES}) "
+    "SELECT regexp_extract(path, '^(.*)/', 1) AS run, count(DISTINCT path) AS n_files, count(*) AS n_lines, "
+    "count(*) FILTER (WHERE ok) AS n_valid, count(*) FILTER (WHERE NOT ok) AS n_invalid, "
+    "count(DISTINCT CASE WHEN ok THEN split_part(line, chr(9), 1) END) AS n_words, "
+    "CAST(coalesce(sum(CASE WHEN ok THEN CAST(split_part(line, chr(9), 2) AS BIGINT) END), 0) AS BIGINT) AS total "
+    "FROM d GROUP BY 1"
+)
+
+
+def count_file_run_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per run of count files: ``run, n_files, n_lines, n_valid, n_invalid, n_words, total``.
+
+    A data-quality view of earlier runs: how many files and distinct lines each
+    run has, how many lines parse, how many distinct words they hold and the sum
+    of their counts.
+    """
+    parsed = parse_lines(read_table(spark, tables, "count_parts")).withColumn("run", run_of())
+    ok = F.col("_parsed").isNotNull()
+    return parsed.groupBy("run").agg(
+        F.countDistinct("path").alias("n_files"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(ok).alias("n_valid"),
+        F.count_if(~ok).alias("n_invalid"),
+        F.countDistinct(F.col("_parsed.word")).alias("n_words"),
+        F.coalesce(F.sum(F.col("_parsed.cnt")), F.lit(0)).cast("long").alias("total"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countwise.operators import joins as ops
 from countwise.sources.tables import read_table
@@ -58,3 +59,35 @@ def orders_lineitem_join(spark: SparkSession, tables: str) -> DataFrame:
     items = read_table(spark, tables, "lineitem").select("l_orderkey", "l_linenumber", "l_partkey")
     joined = orders.join(items, orders.o_orderkey == items.l_orderkey, "inner")
     return joined.select("o_orderkey", "o_custkey", "l_linenumber", "l_partkey")
+
+
+JOIN_SKEW_REPORT_SQL = (
+    "WITH m AS (" + JOIN_KEY_MULTIPLICITY_SQL + "), "
+    "t AS (SELECT sum(n_pairs) AS pairs FROM m), "
+    "r AS (SELECT count(*) AS rows FROM right_records WHERE k IS NOT NULL) "
+    "SELECT CAST(row_number() OVER (ORDER BY n_pairs DESC, k) AS BIGINT) AS rank, k, n_left, n_right, n_pairs, "
+    "n_pairs / t.pairs AS pair_share, n_right / r.rows AS right_share "
+    "FROM m, t, r ORDER BY n_pairs DESC, k LIMIT 20"
+)
+
+
+def join_skew_report(spark: SparkSession, tables: str, top: int = 20) -> DataFrame:
+    """The ``top`` keys by join output: ``rank, k, n_left, n_right, n_pairs, pair_share, right_share``.
+
+    ``pair_share`` is the key's share of all join rows and ``right_share`` its
+    share of the non-NULL right rows: the numbers that tell whether a key needs
+    salting.  Per-key counts are aggregates; the two totals are scalars from
+    small aggregates, and the ranking is a take-ordered of ``top`` rows.
+    """
+    from countwise.operators.ranking import top_k
+
+    left, right = _sides(spark, tables)
+    per_key = ops.join_key_multiplicity(left.select("k"), right.select("k"), "k")
+    pairs = per_key.agg(F.sum("n_pairs")).first()[0] or 0
+    right_rows = right.where(F.col("k").isNotNull()).count()
+    ranked = top_k(per_key, top, value="n_pairs", tie="k")
+    return ranked.select(
+        "rank", "k", "n_left", "n_right", "n_pairs",
+        (F.col("n_pairs") / F.lit(float(pairs) if pairs else None)).alias("pair_share"),
+        (F.col("n_right") / F.lit(float(right_rows) if right_rows else None)).alias("right_share"),
+    )

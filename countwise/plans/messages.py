@@ -70,3 +70,65 @@ def merge_counts(spark: SparkSession, tables: str) -> DataFrame:
     corpus = word_count(distinct_lines(read_table(spark, tables, "text_lines").select("path", "line_no", "line")), "line")
     stream = word_count(distinct_messages(read_table(spark, tables, "line_stream").select("event_id", "arrival_time", "line")), "line")
     return merge(corpus, stream)
+
+
+REDELIVERY_REPORT_SQL = (
+    "WITH m AS (SELECT event_id, arg_min(source, arrival_time) AS source, count(*) AS n, "
+    "epoch_us(max(arrival_time)) - epoch_us(min(arrival_time)) AS spread FROM line_stream GROUP BY event_id) "
+    "SELECT source, count(*) AS n_messages, CAST(sum(n) AS BIGINT) AS n_deliveries, "
+    "count(*) FILTER (WHERE n > 1) AS n_redelivered, max(spread) / 1e6 AS max_redelivery_delay_s FROM m GROUP BY source"
+)
+
+
+def _seconds_between(later: str, earlier: str) -> Column:
+    return (F.unix_micros(F.col(later)) - F.unix_micros(F.col(earlier))) / F.lit(1_000_000.0)
+
+
+def redelivery_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per source: ``source, n_messages, n_deliveries, n_redelivered, max_redelivery_delay_s``.
+
+    How often each channel delivers a message again and how long after the
+    first delivery: the figure to size how long streaming deduplication must
+    remember message ids.  A message belongs to the source of its first
+    delivery; messages are aggregated per id first, then per source.
+    """
+    rows = read_table(spark, tables, "line_stream").select("event_id", "arrival_time", "source")
+    per_msg = rows.groupBy("event_id").agg(
+        F.min(F.struct("arrival_time", "source")).alias("_first"),
+        F.count(F.lit(1)).alias("_n"),
+        F.max("arrival_time").alias("_last"),
+        F.min("arrival_time").alias("_earliest"),
+    )
+    per_msg = per_msg.select(F.col("_first.source").alias("source"), "_n", _seconds_between("_last", "_earliest").alias("_spread"))
+    return per_msg.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.sum("_n").cast("long").alias("n_deliveries"),
+        F.count_if(F.col("_n") > 1).alias("n_redelivered"),
+        F.max("_spread").alias("max_redelivery_delay_s"),
+    )
+
+
+def arrival_lag_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per UTC day of event time, how late rows arrive, in seconds (arrival minus event time).
+
+    ``day, n_rows, p50_lag_s, p90_lag_s, p99_lag_s, max_lag_s, n_over_1h, n_early``:
+    every delivered row, with approximate quantiles (rank error 1/10000), the
+    exact maximum, rows arriving more than an hour after their event time, and
+    rows arriving before it (clock skew).  These are the figures to choose a
+    watermark delay and a clock-skew allowance from.
+    """
+    rows = read_table(spark, tables, "line_stream").select("event_time", "arrival_time")
+    lag = _seconds_between("arrival_time", "event_time")
+    timed = rows.select(utc_day("event_time").alias("day"), lag.alias("_lag"))
+    q = timed.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.percentile_approx("_lag", [0.5, 0.9, 0.99], 10_000).alias("_q"),
+        F.max("_lag").alias("max_lag_s"),
+        F.count_if(F.col("_lag") > 3600).alias("n_over_1h"),
+        F.count_if(F.col("_lag") < 0).alias("n_early"),
+    )
+    return q.select(
+        "day", "n_rows",
+        F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p90_lag_s"), F.col("_q")[2].alias("p99_lag_s"),
+        "max_lag_s", "n_over_1h", "n_early",
+    )

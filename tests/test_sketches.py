@@ -52,3 +52,27 @@ def test_frequent_items_counts_are_upper_bounds_when_saturated(spark, data_dir):
     top = words.agg(F.expr("approx_top_k(word, 100, 256)").alias("t")).first()["t"]
     for item in top:
         assert exact[item["item"]] <= item["count"] <= exact[item["item"]] + 3.5 * total / 256
+
+
+def test_arrival_lag_report(spark, data_dir):
+    from countwise.plans.messages import arrival_lag_report
+
+    tables = os.path.join(data_dir, "sf0.01")
+    rows = spark.read.parquet(f"{tables}/line_stream.parquet").select(
+        F.expr("unix_date(to_date(event_time))").alias("d"),
+        ((F.unix_micros("arrival_time") - F.unix_micros("event_time")) / 1e6).alias("lag"),
+    ).collect()
+    by_day = {}
+    for r in rows:
+        by_day.setdefault(r.d, []).append(r.lag)
+    report = arrival_lag_report(spark, tables).collect()
+    assert len(report) == len(by_day)
+    for r in report:
+        lags = by_day[(r.day - __import__("datetime").date(1970, 1, 1)).days]
+        assert r.n_rows == len(lags)
+        assert r.max_lag_s == max(lags)
+        assert r.n_over_1h == sum(x > 3600 for x in lags)
+        assert r.n_early == sum(x < 0 for x in lags)
+        for frac, v in ((0.5, r.p50_lag_s), (0.9, r.p90_lag_s), (0.99, r.p99_lag_s)):
+            assert sum(x < v for x in lags) <= (frac + 0.01) * len(lags) + 1
+            assert sum(x <= v for x in lags) >= (frac - 0.01) * len(lags)
