@@ -11,6 +11,7 @@ VALID = [
     ("w\t0007", ("w", 7)),
     ("\x0bq\t3", ("\x0bq", 3)),
 ]
+# Malformed count-file lines, made up for the test.
 INVALID = [
     None, "", "a", "a\t", "\t1", "a\t1\t2", "a\t 1", "a\t1 ", "a\t+1", "a\t1\r", "a\t1\n",
     "a\t1.5", "a\t9223372036854775808", "a\t-9223372036854775809", "a\t--1", "a\t١",

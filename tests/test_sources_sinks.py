@@ -50,6 +50,7 @@ def test_subdirectories_only_when_recursive(spark, scratch):
 
 
 def test_invalid_utf8_becomes_replacement_and_merges(spark, scratch):
+    # Bytes made up for the test: two tokens broken by different invalid UTF-8 bytes.
     _write(scratch, "a.txt", b"a\xff a\xfe\n")
     assert [(r.word, r.cnt) for r in word_count(text_scan(spark, scratch), "line").collect()] == [("a�", 2)]
 
