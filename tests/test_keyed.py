@@ -63,3 +63,15 @@ def test_counting_split_input_and_merging_equals_counting_whole(spark, lines, cu
     assert sorted(merged.collect()) == sorted(word_count(whole, "line").collect())
     total = sum(r.cnt for r in merged.collect())
     assert total == sum(len([t for t in re.split(r"[ \t\n\r\f]+", x) if t]) for x in lines)
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.one_of(st.none(), st.text(alphabet=st.sampled_from(list("ab \t\r\nC\x0c\xa0")), max_size=10)), max_size=15),
+    st.integers(min_value=1, max_value=7),
+)
+def test_word_count_does_not_depend_on_partitioning(spark, lines, parts):
+    df = spark.createDataFrame([(x,) for x in lines] or [(None,)], "line string")
+    base = sorted(word_count(df, "line").collect())
+    assert sorted(word_count(df.repartition(parts), "line").collect()) == base
+    assert sorted(word_count(df.coalesce(1), "line").collect()) == base
