@@ -107,3 +107,24 @@ def test_sink_rejects_null_fields_and_separators_in_keys(spark, scratch, row):
     df = spark.createDataFrame([row], "word string, cnt long")
     with pytest.raises(Exception):
         kv_text_sink(df, os.path.join(scratch, "bad"))
+
+
+def test_spread_to_cores_only_spreads_small_inputs(spark):
+    from countwise.sources.tables import spread_to_cores
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    assert spread_to_cores(small).rdd.getNumPartitions() == cores
+    large = spark.range(100).repartition(cores * 2)
+    assert spread_to_cores(large).rdd.getNumPartitions() == cores * 2
+
+
+def test_recursive_read_rule(spark):
+    from countwise.sources.landing import is_read_by_line_reader
+
+    paths = ["/r/a.txt", "/r/sub/b.txt", "/r/sub/_c", "/r/.d", "/other/e.txt"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    got = {r.path: r.ok for r in df.select("path", is_read_by_line_reader("path", ["/r"], recursive=True).alias("ok")).collect()}
+    assert got == {"/r/a.txt": True, "/r/sub/b.txt": True, "/r/sub/_c": False, "/r/.d": False, "/other/e.txt": False}
+    flat = {r.path: r.ok for r in df.select("path", is_read_by_line_reader("path", ["/r"]).alias("ok")).collect()}
+    assert flat["/r/sub/b.txt"] is False and flat["/r/a.txt"] is True
