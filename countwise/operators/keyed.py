@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countwise.session import shared_dir
+
 
 def sum_by_key(df: DataFrame, keys: Sequence[str] | str, value: str, out: str = "total") -> DataFrame:
     """``[*keys], out``: the BIGINT sum of ``value`` per key group.
@@ -56,6 +58,7 @@ def number_by_key(df: DataFrame, key: str, out: str = "pos") -> DataFrame:
     partition's row count; their running sum (one row per partition, broadcast)
     is each partition's offset.  Requires the session's checkpoint folder.
     """
+    shared_dir(df.sparkSession)  # the checkpoint goes to the session's shared folder
     ordered = (
         df.repartitionByRange(F.col(key).asc())
         .sortWithinPartitions(F.col(key).asc())

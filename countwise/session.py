@@ -8,16 +8,25 @@ takes a fresh, uniquely named sub-folder, so no run overwrites another's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises if the cluster names none."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder.
+
+    On a cluster it must be named by ``spark.checkpoint.dir`` (or set on the
+    SparkContext); without it this raises.  Only in local mode, where the
+    driver and the executors share one machine, is a missing setting filled
+    with a new temporary folder, which also becomes the context's checkpoint
+    folder.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        base = tempfile.mkdtemp(prefix="countwise-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise ValueError(
             "spark.checkpoint.dir is not set: jobs that write intermediate tables "
