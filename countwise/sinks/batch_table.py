@@ -5,7 +5,8 @@ batch recorded in a small ledger (batch id and folder).  The table is the union
 of the folders named in the ledger.  A batch already in the ledger is skipped;
 a folder left by an attempt that failed before its ledger row is never read.
 This gives ``foreachBatch`` writers the exactly-once behaviour Spark's file sink
-has, where a micro-batch may be replayed after a restart.
+has, where a micro-batch may be replayed after a restart.  One writer at a
+time is assumed.
 """
 
 from __future__ import annotations

@@ -12,7 +12,8 @@ snapshot N+1 to a new folder, and only then appends its batch id to the
 ledger.  A batch id already in the ledger is skipped, so a rerun, or a restart
 after a failure, never applies a batch twice.  A snapshot folder left by a run
 that failed before its ledger row is never read; the retry writes a new one,
-so no file is ever deleted.  The ledger holds one row per batch.
+so no file is ever deleted.  The ledger holds one row per batch.  One writer
+at a time is assumed (a streaming query's batches, or one batch job).
 """
 
 from __future__ import annotations
