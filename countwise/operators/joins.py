@@ -33,21 +33,31 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on=keys, how="inner")
 
 
-def _heavy_keys(df: DataFrame, key: str, n: int) -> dict:
-    """Keys holding more than 1/(2n) of ``df``'s rows, with their estimated row counts.
+def _heavy_keys(left: DataFrame, right: DataFrame, key: str, n: int) -> tuple[dict, dict]:
+    """Keys holding more than 1/(2n) of each side's rows, with their estimated row counts.
 
-    At most 2n keys can pass that bar, so the result has a proven size bound.
-    One aggregation pass with a frequent-items sketch finds them: no shuffle of
-    keys, bounded memory per task.
+    At most 2n keys per side can pass that bar, so the result has a proven size
+    bound.  One aggregation pass over both sides' key columns, with a
+    frequent-items sketch per side, finds them: no shuffle of keys, bounded
+    memory per task.  NULL keys never join, so they are left out.
     """
-    row = df.agg(
-        F.expr(f"approx_top_k({key}, {2 * n}, 10000)").alias("top"),
-        F.count(F.lit(1)).alias("total"),
+    top = 2 * n + 1
+    sides = left.select(F.col(key).alias("_k"), F.lit(True).alias("_left")).unionByName(
+        right.select(F.col(key).alias("_k"), F.lit(False).alias("_left"))
+    )
+    row = sides.agg(
+        F.expr(f"approx_top_k(_k, {top}, 10000) FILTER (WHERE _left AND _k IS NOT NULL)").alias("lt"),
+        F.expr(f"approx_top_k(_k, {top}, 10000) FILTER (WHERE NOT _left AND _k IS NOT NULL)").alias("rt"),
+        F.count_if(F.col("_left")).alias("ln"),
+        F.count_if(~F.col("_left")).alias("rn"),
     ).first()
-    total = row["total"] or 0
-    if total == 0 or row["top"] is None:
-        return {}
-    return {t["item"]: t["count"] for t in row["top"] if t["item"] is not None and t["count"] * 2 * n > total}
+
+    def heavy(items, total: int) -> dict:
+        if not items or not total:
+            return {}
+        return {t["item"]: t["count"] for t in items if t["item"] is not None and t["count"] * 2 * n > total}
+
+    return heavy(row["lt"], row["ln"]), heavy(row["rt"], row["rn"])
 
 
 def inner_join_partitioned(
@@ -102,8 +112,7 @@ def inner_join_partitioned(
 
 
 def _salted_join(left: DataFrame, right: DataFrame, key: str, n: int) -> DataFrame:
-    heavy_left = _heavy_keys(left, key, n)
-    heavy_right = _heavy_keys(right, key, n)
+    heavy_left, heavy_right = _heavy_keys(left, right, key, n)
     if not heavy_left and not heavy_right:
         return left.hint("merge").join(right, on=key, how="inner")
     heavy = set(heavy_left) | set(heavy_right)
