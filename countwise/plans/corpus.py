@@ -2,7 +2,7 @@
 
 ``text_lines`` has ``path, line_no, line``.  Rows repeating a ``(path,
 line_no)`` are copies of one line; jobs described as "over distinct lines" drop
-the copies first (one shuffle on the line key), jobs "over every row" do not.
+the copies first (one hash-distinct shuffle on the line), jobs "over every row" do not.
 """
 
 from __future__ import annotations
