@@ -13,10 +13,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from countwise.sinks.ledger import Ledger
+
 _LEDGER_SCHEMA = StructType([StructField("batch_id", StringType(), False), StructField("folder", StringType(), False)])
 
 
@@ -26,24 +27,20 @@ class BatchTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.ledger = Ledger(spark, f"{self.root}/ledger", _LEDGER_SCHEMA)
 
     def _ledger(self) -> dict[str, str]:
-        try:
-            rows = self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
-        except AnalysisException:
-            return {}
-        return {r.batch_id: r.folder for r in rows}
+        return {r.batch_id: r.folder for r in self.ledger.rows()}
 
     def append(self, batch_id: str, rows: DataFrame) -> bool:
         """Write ``rows`` as batch ``batch_id`` unless that batch is already in; False if it was."""
         batch_id = str(batch_id)
-        if batch_id in self._ledger():
+        known = self.ledger.rows()
+        if batch_id in {r.batch_id for r in known}:
             return False
         folder = f"{self.root}/data/batch-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(folder)
-        self.spark.createDataFrame([(batch_id, folder)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/ledger"
-        )
+        self.ledger.append((batch_id, folder), known=known)
         return True
 
     def read(self) -> DataFrame | None:

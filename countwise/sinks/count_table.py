@@ -12,7 +12,7 @@ snapshot N+1 to a new folder, and only then appends its batch id to the
 ledger.  A batch id already in the ledger is skipped, so a rerun, or a restart
 after a failure, never applies a batch twice.  A snapshot folder left by a run
 that failed before its ledger row is never read; the retry writes a new one,
-so no file is ever deleted.  The ledger holds one row per batch.  One writer
+so no file is ever deleted.  The ledger holds one row per batch and is compacted as it grows.  One writer
 at a time is assumed (a streaming query's batches, or one batch job).
 """
 
@@ -21,11 +21,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from countwise.sinks.ledger import Ledger
+
 _LEDGER_SCHEMA = StructType(
     [
         StructField("batch_id", StringType(), False),
@@ -43,19 +44,17 @@ class CountTable:
         self.root = root.rstrip("/")
         self.key = key
         self.values = [values] if isinstance(values, str) else list(values)
+        self.ledger = Ledger(spark, f"{self.root}/ledger", _LEDGER_SCHEMA)
 
     def _ledger_rows(self) -> list:
-        try:
-            return self.spark.read.schema(_LEDGER_SCHEMA).parquet(f"{self.root}/ledger").collect()
-        except AnalysisException:
-            return []
+        return self.ledger.rows()
 
-    def _state(self) -> tuple[int, str | None, set[str]]:
+    def _state(self) -> tuple[int, str | None, set[str], list]:
         rows = self._ledger_rows()
         latest = max(rows, key=lambda r: r.version, default=None)
         if latest is None:
-            return 0, None, set()
-        return latest.version, latest.folder, {r.batch_id for r in rows}
+            return 0, None, set(), rows
+        return latest.version, latest.folder, {r.batch_id for r in rows}, rows
 
     def applied(self, batch_id: str) -> bool:
         """Whether ``batch_id`` has already been applied."""
@@ -78,7 +77,7 @@ class CountTable:
         if mode not in ("add", "replace"):
             raise ValueError("mode must be 'add' or 'replace'")
         batch_id = str(batch_id)
-        version, folder, done = self._state()
+        version, folder, done, rows = self._state()
         if batch_id in done:
             return False
         k = self.key
@@ -104,7 +103,5 @@ class CountTable:
         nxt = version + 1
         target = f"{self.root}/data/v{nxt:010d}-{uuid.uuid4().hex}"
         merged.write.mode("errorifexists").parquet(target)
-        self.spark.createDataFrame([(batch_id, nxt, target)], _LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/ledger"
-        )
+        self.ledger.append((batch_id, nxt, target), known=rows)
         return True

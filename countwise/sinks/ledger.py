@@ -1,0 +1,56 @@
+"""An append-only record of applied batches that stays cheap to read as it grows.
+
+Each entry is written to its own folder ``v=<seq>/full=0/a=<attempt>``.  Every
+``compact_every`` entries the writer also stores the whole record so far in
+``v=<seq>/full=1/a=<attempt>``.  A write that failed leaves an attempt folder
+without data files, which readers never see.  A reader takes the latest full copy and only the entries
+after it; partition pruning on ``v`` and ``full`` means it opens a bounded
+number of files however many batches have been applied.  Nothing is ever
+deleted.  One writer at a time is assumed.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_FULL = re.compile(r"/v=(\d+)/full=1/")
+
+
+class Ledger:
+    """Entries of ``schema`` under ``root``; ``rows()`` returns them all, oldest first."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, compact_every: int = 100):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.compact_every = compact_every
+
+    def rows(self) -> list[Row]:
+        try:
+            table = self.spark.read.parquet(self.root)
+        except AnalysisException:
+            return []
+        fulls = [int(m.group(1)) for m in (_FULL.search(p) for p in table.inputFiles()) if m]
+        last_full = max(fulls, default=-1)
+        wanted = ((F.col("v") == last_full) & (F.col("full") == 1)) | ((F.col("v") > last_full) & (F.col("full") == 0))
+        picked = table.where(wanted).orderBy("v").select(*self.schema.fieldNames())
+        return picked.collect()
+
+    def append(self, entry: tuple, known: list[Row] | None = None) -> None:
+        """Add ``entry``; ``known`` may pass the rows just read, to spare a second read."""
+        rows = self.rows() if known is None else known
+        seq = len(rows) + 1
+        self.spark.createDataFrame([entry], self.schema).coalesce(1).write.mode("errorifexists").parquet(
+            f"{self.root}/v={seq}/full=0/a=t{uuid.uuid4().hex}"
+        )
+        if seq % self.compact_every == 0:
+            everything = [tuple(r) for r in rows] + [entry]
+            self.spark.createDataFrame(everything, self.schema).coalesce(1).write.mode("errorifexists").parquet(
+                f"{self.root}/v={seq}/full=1/a=t{uuid.uuid4().hex}"
+            )

@@ -29,3 +29,27 @@ def test_batch_table_takes_each_batch_once(spark):
     assert not table.append("1", rows)
     assert table.append("2", rows.limit(1))
     assert table.read().count() == 3
+
+
+def test_ledger_reads_latest_full_copy_and_later_entries(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from countwise.sinks.ledger import Ledger
+
+    schema = StructType([StructField("n", LongType(), False)])
+    ledger = Ledger(spark, fresh_dir(spark, "ledger"), schema, compact_every=3)
+    for i in range(1, 8):
+        ledger.append((i,))
+    assert [r.n for r in ledger.rows()] == list(range(1, 8))
+    files = spark.read.parquet(ledger.root).where("v = 6 AND full = 1").count()
+    assert files == 6
+
+
+def test_count_table_survives_many_batches(spark):
+    table = CountTable(spark, fresh_dir(spark, "many"))
+    table.ledger.compact_every = 4
+    for i in range(9):
+        table.upsert(f"b{i}", spark.createDataFrame([("a", 1), (f"w{i}", i)], "word string, cnt long"))
+    table.upsert("b3", spark.createDataFrame([("a", 100)], "word string, cnt long"))
+    got = dict((r.word, r.cnt) for r in table.read().collect())
+    assert got["a"] == 9 and got["w8"] == 8 and len(got) == 10
