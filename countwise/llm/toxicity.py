@@ -96,14 +96,15 @@ def _phrase_codes(symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.n
 def _support_vector_machine(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray:
     """Weights of a linear machine with squared hinge loss; the last column of ``x`` should be 1.
 
-    Both classes count the same in all, however many phrases each has.
+    Both classes count the same in all, however many phrases each has.  ``ridge`` is measured in
+    toxic phrases: a trait that fewer of them share hardly counts.
     """
     cost = np.where(y > 0, (y < 0).sum() / (y > 0).sum(), 1.0)
     weights, inside = np.zeros(x.shape[1]), np.ones(len(y), dtype=bool)
     for _ in range(50):
         own = x[inside]
         weighed = (own * cost[inside, None]).T
-        weights = np.linalg.solve(weighed @ own + ridge * np.eye(x.shape[1]), weighed @ y[inside])
+        weights = np.linalg.solve(weighed @ own + ridge * cost.max() * np.eye(x.shape[1]), weighed @ y[inside])
         now = y * (x @ weights) < 1
         if (now == inside).all():
             break
@@ -201,11 +202,20 @@ def _probabilities(raw: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     width = max(np.quantile(raw[toxic], 0.75) - low, raw.std(), 1e-6)
     x = np.column_stack([(raw - low) / width, np.ones(len(raw))])
     target = np.where(toxic, (toxic.sum() + 1) / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    line = usual = np.array([8.0, -4.0])  # keeps the curve steady where few scores are held back
+    usual = np.array([8.0, -4.0])  # keeps the curve steady where few scores are held back
+
+    def loss(line: np.ndarray) -> float:
+        odds = x @ line
+        return float((np.logaddexp(0, odds) - target * odds).sum() + 0.025 * ((line - usual) ** 2).sum())
+
+    line = usual
     for _ in range(50):
         chance = 1 / (1 + np.exp(-np.clip(x @ line, -50, 50)))
         bend = (x.T * (chance * (1 - chance))) @ x + 0.05 * np.eye(2)
-        line = line + np.linalg.solve(bend, x.T @ (target - chance) - 0.05 * (line - usual))
+        step = np.linalg.solve(bend, x.T @ (target - chance) - 0.05 * (line - usual))
+        while loss(line + step) > loss(line) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        line = line + step
     slope = max(line[0], 1e-3) / width
     return float(slope), float(line[1] - slope * low)
 
