@@ -1,7 +1,7 @@
 """Adding columns computed in Python to a table, in blocks of bounded size.
 
 Spark hands a task its rows as Arrow batches.  A batch may hold thousands of long texts, so
-it is cut into blocks of a few megabytes before any work that needs several times the text's
+it is cut into blocks of about a megabyte before any work that needs several times the text's
 size.  All other columns pass through untouched, without leaving Arrow.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def quoted(name: str) -> str:
@@ -53,7 +53,9 @@ def add_columns(
     new = StructType.fromDDL(added)
     taken = {f.name.lower() for f in new.fields}
     kept = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
-    source = df.select(*[F.col(quoted(c)) for c in kept], F.col(quoted(text)).cast("string").alias("_input_text"))
+    # Plain names on the way through Python, where a dot in a name would not be found again.
+    passed = [F.col(quoted(c)).alias(f"_{i}") for i, c in enumerate(kept)]
+    source = df.select(*passed, F.col(quoted(text)).cast("string").alias("_text"))
     schema = StructType(source.schema.fields[:-1] + new.fields)
     names = schema.fieldNames()
 
@@ -66,7 +68,7 @@ def add_columns(
                 arrays = compute(texts.slice(start, end - start).to_pylist())
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], *arrays], names=names)
 
-    return source.mapInArrow(run, schema)
+    return source.mapInArrow(run, schema).toDF(*kept, *new.fieldNames())
 
 
 def keep_rows(df: DataFrame, text: str, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:

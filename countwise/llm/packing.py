@@ -23,7 +23,7 @@ from countwise.llm.batches import add_columns, quoted
 from countwise.llm.token_counts import compiled
 
 #: Words whose ids a Python worker remembers.
-MOST_WORDS = 700_000
+MOST_WORDS = 300_000
 #: Texts with special strings or separator control characters are encoded whole.
 _WHOLE = re.compile("<\\||[\x1c-\x1f]")
 

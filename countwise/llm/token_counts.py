@@ -33,7 +33,7 @@ from countwise.llm.words import per_text
 WORD_END = "</w>"
 CHUNK = 256
 SLOTS = 1 << 22
-MOST_STATES = 600_000
+MOST_STATES = 200_000
 _SPREAD = 0x9E3779B97F4A7C15
 
 

@@ -256,4 +256,4 @@ def score_toxicity(
         score = ToxicityModel(*shared.value).score(texts)
         return [pa.array(score, pa.float64()), pa.array((score >= least).astype(np.int32), pa.int32())]
 
-    return add_columns(df, text, compute, "score double, predicted int", keep, block_bytes=1 << 20)
+    return add_columns(df, text, compute, "score double, predicted int", keep)
