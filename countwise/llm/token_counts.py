@@ -32,8 +32,8 @@ from countwise.llm.words import per_text
 
 WORD_END = "</w>"
 CHUNK = 256
-SLOTS = 1 << 22
-MOST_STATES = 200_000
+SLOTS = 1 << 21
+MOST_STATES = 150_000
 _SPREAD = 0x9E3779B97F4A7C15
 
 
@@ -139,7 +139,7 @@ class Transducer:
             number = self.numbers.setdefault(state, len(self.states))
             if number == len(self.states):
                 self.states.append(state)
-        slot = (key * _SPREAD & 0xFFFFFFFFFFFFFFFF) >> 42
+        slot = (key * _SPREAD & 0xFFFFFFFFFFFFFFFF) >> 43
         while self.table[slot]:
             slot = (slot + 1) % SLOTS
         self.table[slot], self.change[slot], self.token[slot] = key << 24 | number, change, self.ids[token]
@@ -147,7 +147,7 @@ class Transducer:
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """Where the transitions of ``keys`` lie in the hash table; new ones are compiled."""
-        slots = ((keys.astype(np.uint64) * np.uint64(_SPREAD)) >> np.uint64(42)).astype(np.int64)
+        slots = ((keys.astype(np.uint64) * np.uint64(_SPREAD)) >> np.uint64(43)).astype(np.int64)
         found = self.table[slots]
         wrong = np.flatnonzero(found >> 24 != keys)
         while len(wrong):
