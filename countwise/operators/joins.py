@@ -33,31 +33,22 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on=keys, how="inner")
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, key: str, n: int) -> tuple[dict, dict]:
-    """Keys holding more than 1/(2n) of each side's rows, with their estimated row counts.
+def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    """``[*keys], _spread_left``: keys holding more than 1/(2n) of either side's rows.
 
-    At most 2n keys per side can pass that bar, so the result has a proven size
-    bound.  One aggregation pass over both sides' key columns, with a
-    frequent-items sketch per side, finds them: no shuffle of keys, bounded
-    memory per task.  NULL keys never join, so they are left out.
+    At most 4n keys can pass that bar, so the result has a proven size bound.  The counts are
+    exact; partial aggregation absorbs a hot key before the shuffle.  ``_spread_left`` says
+    whether the key is heavier on the left.  NULL keys never join, so they are left out.
     """
-    top = 2 * n + 1
-    sides = left.select(F.col(key).alias("_k"), F.lit(True).alias("_left")).unionByName(
-        right.select(F.col(key).alias("_k"), F.lit(False).alias("_left"))
+    columns = [F.col(k) for k in keys]
+    sides = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
     )
-    row = sides.agg(
-        F.expr(f"approx_top_k(_k, {top}, 10000) FILTER (WHERE _left AND _k IS NOT NULL)").alias("lt"),
-        F.expr(f"approx_top_k(_k, {top}, 10000) FILTER (WHERE NOT _left AND _k IS NOT NULL)").alias("rt"),
-        F.count_if(F.col("_left")).alias("ln"),
-        F.count_if(~F.col("_left")).alias("rn"),
-    ).first()
-
-    def heavy(items, total: int) -> dict:
-        if not items or not total:
-            return {}
-        return {t["item"]: t["count"] for t in items if t["item"] is not None and t["count"] * 2 * n > total}
-
-    return heavy(row["lt"], row["ln"]), heavy(row["rt"], row["rn"])
+    counts = sides.dropna().groupBy(*keys).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    total = counts.agg(F.sum("_l").alias("l"), F.sum("_r").alias("r")).first()
+    heavy = counts.where((F.col("_l") * 2 * n > (total.l or 0)) | (F.col("_r") * 2 * n > (total.r or 0)))
+    heavy = heavy.select(*keys, (F.col("_l") > F.col("_r")).alias("_spread_left"))
+    return left.sparkSession.createDataFrame(heavy.collect(), heavy.schema)
 
 
 def inner_join_partitioned(
@@ -75,9 +66,9 @@ def inner_join_partitioned(
     returned DataFrame belongs to the child session.
 
     With skew splitting off, a key holding a large share of one side would land
-    in one task.  With a single join key and ``salt_heavy_keys``, keys holding
+    in one task.  With ``salt_heavy_keys``, keys holding
     more than 1/(2n) of either side are salted: on the side where the key is
-    heavier its rows get a salt drawn from [0, n), on the other side its rows
+    heavier its rows get a salt in [0, n), on the other side its rows
     are repeated once per salt, and the join matches on (key, salt).  Every pair
     still meets exactly once; the key's work spreads over the n tasks.
     """
@@ -101,8 +92,8 @@ def inner_join_partitioned(
     db = child.conf.get("spark.sql.globalTempDatabase", "global_temp")
     l2 = child.table(f"{db}.{left_view}")
     r2 = child.table(f"{db}.{right_view}")
-    if salt_heavy_keys and len(keys) == 1 and n > 1:
-        joined = _salted_join(l2, r2, keys[0], n)
+    if salt_heavy_keys and n > 1:
+        joined = _salted_join(l2, r2, keys, n)
     else:
         joined = l2.hint("merge").join(r2, on=keys, how="inner")
     joined.columns  # resolve the plan before the views go away
@@ -111,29 +102,19 @@ def inner_join_partitioned(
     return joined
 
 
-def _salted_join(left: DataFrame, right: DataFrame, key: str, n: int) -> DataFrame:
-    heavy_left, heavy_right = _heavy_keys(left, right, key, n)
-    if not heavy_left and not heavy_right:
-        return left.hint("merge").join(right, on=key, how="inner")
-    heavy = set(heavy_left) | set(heavy_right)
-    # For each heavy key, draw salts on the side where it is heavier; repeat the other side.
-    spread_right = [k for k in heavy if heavy_right.get(k, 0) >= heavy_left.get(k, 0)]
-    spread_left = [k for k in heavy if heavy_right.get(k, 0) < heavy_left.get(k, 0)]
+def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+    heavy = F.broadcast(_heavy_keys(left, right, keys, n))
     every_salt = F.sequence(F.lit(0), F.lit(n - 1))
-    drawn = F.floor(F.rand(17) * n).cast("int")
-
-    def salted(df: DataFrame, draw: list, repeat: list) -> DataFrame:
-        k = F.col(key)
-        salt = (
-            F.when(k.isin(draw), F.array(drawn))
-            .when(k.isin(repeat), every_salt)
-            .otherwise(F.array(F.lit(0)))
-        )
-        return df.withColumn("_salt", F.explode(salt))
-
-    l2 = salted(left, spread_left, spread_right)
-    r2 = salted(right, spread_right, spread_left)
-    return l2.hint("merge").join(r2, on=[key, "_salt"], how="inner").drop("_salt")
+
+    def salted(df: DataFrame, is_left: bool) -> DataFrame:
+        # A retried task must give each row the same salt, so it comes from the row itself.
+        own = F.array(F.pmod(F.xxhash64(*df.columns), F.lit(n)).cast("int"))
+        salts = F.when(F.col("_spread_left").isNull(), F.array(F.lit(0))).when(
+            F.col("_spread_left") == F.lit(is_left), own
+        ).otherwise(every_salt)
+        return df.join(heavy, on=list(keys), how="left").withColumn("_salt", F.explode(salts)).drop("_spread_left")
+
+    return salted(left, True).hint("merge").join(salted(right, False), on=[*keys, "_salt"], how="inner").drop("_salt")
 
 
 def _key_counts(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:

@@ -16,11 +16,12 @@ def sum_by_key(df: DataFrame, keys: Sequence[str] | str, value: str, out: str =
     This adds the values, it does not count rows, which is what lets the same
     function merge partial sums.  SQL rules for NULL: NULL keys form one group,
     NULL values are ignored, and a group with no non-NULL value sums to NULL.
+    Partial sums may leave the 64-bit range as long as the total fits, so they are decimals.
     Spark aggregates partially before the shuffle, so a hot key is collapsed in
     every task before it reaches its reducer.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.groupBy(*keys).agg(F.sum(F.col(value)).cast("long").alias(out))
+    return df.groupBy(*keys).agg(F.sum(F.col(value).cast("decimal(28,0)")).cast("long").alias(out))
 
 
 def merge_counts(*tables: DataFrame, key: str = "word", value: str = "cnt") -> DataFrame:

@@ -111,8 +111,8 @@ def run_count_delta(
     is_prev = F.col("path").startswith(previous)
     is_curr = F.col("path").startswith(current)
     res = valid.groupBy("word").agg(
-        F.coalesce(F.sum(F.when(is_prev, F.col("cnt"))), F.lit(0)).cast("long").alias("cnt_prev"),
-        F.coalesce(F.sum(F.when(is_curr, F.col("cnt"))), F.lit(0)).cast("long").alias("cnt_curr"),
+        F.coalesce(F.sum(F.when(is_prev, F.col("cnt").cast("decimal(28,0)"))), F.lit(0)).cast("long").alias("cnt_prev"),
+        F.coalesce(F.sum(F.when(is_curr, F.col("cnt").cast("decimal(28,0)"))), F.lit(0)).cast("long").alias("cnt_curr"),
     )
     return res.withColumn("delta", (F.col("cnt_curr") - F.col("cnt_prev")).cast("long"))
 
@@ -142,5 +142,5 @@ def count_file_run_summary(spark: SparkSession, tables: str) -> DataFrame:
         F.count_if(ok).alias("n_valid"),
         F.count_if(~ok).alias("n_invalid"),
         F.countDistinct(F.col("_parsed.word")).alias("n_words"),
-        F.coalesce(F.sum(F.col("_parsed.cnt")), F.lit(0)).cast("long").alias("total"),
+        F.coalesce(F.sum(F.col("_parsed.cnt").cast("decimal(28,0)")), F.lit(0)).cast("long").alias("total"),
     )

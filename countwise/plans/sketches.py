@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from countwise.functions.tokens import token_count, tokens
 from countwise.operators.joins import join_cardinality
 from countwise.operators.text import distinct_lines
-from countwise.sources.tables import read_table, spread_to_cores
+from countwise.sources.tables import read_table
 
 # Log2 of the number of buckets of the distinct-count sketch.
 DISTINCT_LG_K = 16
@@ -32,7 +32,7 @@ def _approx_distinct(col: str):
 
 def approx_distinct_words(spark: SparkSession, tables: str) -> DataFrame:
     """One row: ``n_words``, an estimate of the number of distinct tokens of ``text_lines``."""
-    lines = spread_to_cores(read_table(spark, tables, "text_lines").select("line"))
+    lines = read_table(spark, tables, "text_lines").select("line")
     words = lines.select(F.explode(tokens("line")).alias("word"))
     return words.agg(_approx_distinct("word").alias("n_words"))
 

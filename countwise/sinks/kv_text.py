@@ -27,14 +27,12 @@ def kv_lines(df: DataFrame, key: str, value: str) -> DataFrame:
 def kv_text_sink(df: DataFrame, path: str, key: str = "word", value: str = "cnt", single_file: bool = False) -> None:
     """Write ``df`` as count lines to the new folder ``path``, in the row order of ``df``.
 
-    With ``single_file=True`` the rows are coalesced into one part file; a
-    coalesce keeps the upstream order and sorted ranges, so the bytes equal the
-    concatenation of the multi-file output in part-name order.
+    With ``single_file=True`` one task sorts the rows by ``key`` and writes one part
+    file, whose bytes equal the concatenation of a sorted multi-file output.
     """
-    lines = kv_lines(df, key, value)
     if single_file:
-        lines = lines.coalesce(1)
-    lines.write.mode("errorifexists").text(path)
+        df = df.repartition(1).sortWithinPartitions(key)
+    kv_lines(df, key, value).write.mode("errorifexists").text(path)
 
 
 def read_kv_text(spark: SparkSession, path: str, key: str = "word", value: str = "cnt") -> DataFrame:

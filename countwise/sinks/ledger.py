@@ -34,8 +34,10 @@ class Ledger:
     def rows(self) -> list[Row]:
         try:
             table = self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return []
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return []  # no entry has been written yet
         fulls = [int(m.group(1)) for m in (_FULL.search(p) for p in table.inputFiles()) if m]
         last_full = max(fulls, default=-1)
         wanted = ((F.col("v") == last_full) & (F.col("full") == 1)) | ((F.col("v") > last_full) & (F.col("full") == 0))

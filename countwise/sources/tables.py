@@ -8,18 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``{folder}/{name}.parquet``; column pruning and filters reach the scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def spread_to_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions than cores.
-
-    A small table stored as a few Parquet row groups is read by a few tasks, so
-    CPU-heavy work done before the first shuffle (tokenizing) would use only a
-    few cores.  Large inputs already have many more partitions than cores, and
-    are returned unchanged, so this never adds a shuffle at scale.  Only the
-    scan's partition count is planned; nothing is executed.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

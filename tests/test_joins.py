@@ -81,3 +81,12 @@ def test_copies_join_only_themselves(spark, data_dir):
     rows = timed_join_workload(spark, tables).collect()
     assert len(rows) == 14
     assert all(r.output_rows == base * r.copies and r.seconds > 0 for r in rows)
+
+
+def test_two_key_join_spreads_a_hot_key_and_plans_for_many_tasks(spark):
+    left = spark.range(3).selectExpr("1L AS a", "2L AS b", "id AS lv")
+    right = spark.range(3000).selectExpr("1L AS a", "2L AS b", "id AS rv")
+    joined = inner_join_partitioned(left, right, ["a", "b"], 12)
+    per_task = joined.rdd.glom().map(len).collect()
+    assert sum(per_task) == 9000 and max(per_task) < 9000 * 0.6
+    assert inner_join_partitioned(left, right, ["a", "b"], 5000).columns == ["a", "b", "lv", "rv"]

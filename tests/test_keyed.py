@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -75,3 +76,9 @@ def test_word_count_does_not_depend_on_partitioning(spark, lines, parts):
     base = sorted(word_count(df, "line").collect())
     assert sorted(word_count(df.repartition(parts), "line").collect()) == base
     assert sorted(word_count(df.coalesce(1), "line").collect()) == base
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_sums_are_exact_when_partial_sums_leave_64_bits(spark, partitions):
+    rows = spark.createDataFrame([("w", 2**63 - 1), ("w", 1), ("w", -5)], "word string, cnt long").repartition(partitions)
+    assert [tuple(r) for r in sum_by_key(rows, "word", "cnt").collect()] == [("w", 2**63 - 5)]

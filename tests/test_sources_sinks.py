@@ -109,15 +109,6 @@ def test_sink_rejects_null_fields_and_separators_in_keys(spark, scratch, row):
         kv_text_sink(df, os.path.join(scratch, "bad"))
 
 
-def test_spread_to_cores_only_spreads_small_inputs(spark):
-    from countwise.sources.tables import spread_to_cores
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread_to_cores(small).rdd.getNumPartitions() == cores
-    large = spark.range(100).repartition(cores * 2)
-    assert spread_to_cores(large).rdd.getNumPartitions() == cores * 2
-
 
 def test_recursive_read_rule(spark):
     from countwise.sources.landing import is_read_by_line_reader
