@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,12 +33,12 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on=keys, how="inner")
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
+def _heavy_keys(session: SparkSession, left: DataFrame, right: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """``[*keys], _spread_left``: keys holding more than 1/(2n) of either side's rows.
 
     At most 4n keys can pass that bar, so the result has a proven size bound.  The counts are
     exact; partial aggregation absorbs a hot key before the shuffle.  ``_spread_left`` says
-    whether the key is heavier on the left.  NULL keys never join, so they are left out.
+    whether the key is heavier on the left.  The result belongs to ``session``.  NULL keys never join, so they are left out.
     """
     columns = [F.col(k) for k in keys]
     sides = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
@@ -48,7 +48,7 @@ def _heavy_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], n: int)
     total = counts.agg(F.sum("_l").alias("l"), F.sum("_r").alias("r")).first()
     heavy = counts.where((F.col("_l") * 2 * n > (total.l or 0)) | (F.col("_r") * 2 * n > (total.r or 0)))
     heavy = heavy.select(*keys, (F.col("_l") > F.col("_r")).alias("_spread_left"))
-    return left.sparkSession.createDataFrame(heavy.collect(), heavy.schema)
+    return session.createDataFrame(heavy.collect(), heavy.schema)
 
 
 def inner_join_partitioned(
@@ -93,7 +93,7 @@ def inner_join_partitioned(
     l2 = child.table(f"{db}.{left_view}")
     r2 = child.table(f"{db}.{right_view}")
     if salt_heavy_keys and n > 1:
-        joined = _salted_join(l2, r2, keys, n)
+        joined = _salted_join(l2, r2, keys, n, _heavy_keys(child, left, right, keys, n))
     else:
         joined = l2.hint("merge").join(r2, on=keys, how="inner")
     joined.columns  # resolve the plan before the views go away
@@ -102,8 +102,8 @@ def inner_join_partitioned(
     return joined
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    heavy = F.broadcast(_heavy_keys(left, right, keys, n))
+def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], n: int, heavy: DataFrame) -> DataFrame:
+    heavy = F.broadcast(heavy)
     every_salt = F.sequence(F.lit(0), F.lit(n - 1))
 
     def salted(df: DataFrame, is_left: bool) -> DataFrame:
