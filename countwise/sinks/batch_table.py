@@ -29,23 +29,20 @@ class BatchTable:
         self.root = root.rstrip("/")
         self.ledger = Ledger(spark, f"{self.root}/ledger", _LEDGER_SCHEMA)
 
-    def _ledger(self) -> dict[str, str]:
-        return {r.batch_id: r.folder for r in self.ledger.rows()}
-
     def append(self, batch_id: str, rows: DataFrame) -> bool:
         """Write ``rows`` as batch ``batch_id`` unless that batch is already in; False if it was."""
         batch_id = str(batch_id)
-        known = self.ledger.rows()
-        if batch_id in {r.batch_id for r in known}:
+        known, last = self.ledger.lookup(batch_id)
+        if known:
             return False
         folder = f"{self.root}/data/batch-{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(folder)
-        self.ledger.append((batch_id, folder), known=known)
+        self.ledger.append((batch_id, folder), 1 if last is None else last.seq + 1)
         return True
 
     def read(self) -> DataFrame | None:
         """All recorded batches as one DataFrame, or None before the first batch."""
-        folders = sorted(self._ledger().values())
+        folders = [r.folder for r in self.ledger.rows()]
         if not folders:
             return None
         return self.spark.read.parquet(*folders)

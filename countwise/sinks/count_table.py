@@ -1,18 +1,17 @@
 """A keyed table of counts that takes upserts exactly once.
 
-Without a table format that offers MERGE, the table is kept as numbered
-Parquet snapshots plus a ledger of applied batches:
-
-    <root>/data/v<N>-<unique>/   one complete snapshot: key, value columns
-    <root>/ledger/               one row per applied batch: batch_id, version, folder
-
-An upsert reads the latest snapshot, merges the batch's rows by key with a full
-outer join (one shuffle on the key; NULL keys match each other), writes
-snapshot N+1 to a new folder, and only then appends its batch id to the
-ledger.  A batch id already in the ledger is skipped, so a rerun, or a restart
-after a failure, never applies a batch twice.  A snapshot folder left by a run
-that failed before its ledger row is never read; the retry writes a new one,
-so no file is ever deleted.  The ledger holds one row per batch and is compacted as it grows.  One writer
+Without a table format that offers MERGE, every batch is kept as its own
+Parquet folder, and readers fold the folders together by key:
+
+    <root>/data/<seq>-<unique>/   the rows of one batch, or a fold of all rows before it
+    <root>/ledger/                one entry per applied batch: its id and the folders live after it
+
+An upsert writes only its batch, so its cost follows the batch and not the
+table.  Once ``fold_every`` folders are live, the next upsert writes the whole
+table as one folder and starts again from there.  A batch id already in the
+ledger is skipped, so a rerun, or a restart after a failure, never applies a
+batch twice.  A folder left by a run that failed before its ledger entry is
+never read; the retry writes a new one, so no file is ever deleted.  One writer
 at a time is assumed (a streaming query's batches, or one batch job).
 """
 
@@ -21,17 +20,17 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from countwise.sinks.ledger import Ledger
 
 _LEDGER_SCHEMA = StructType(
     [
         StructField("batch_id", StringType(), False),
-        StructField("version", LongType(), False),
-        StructField("folder", StringType(), False),
+        StructField("mode", StringType(), False),
+        StructField("folders", ArrayType(StringType(), False), False),
     ]
 )
 
@@ -39,33 +38,41 @@ _LEDGER_SCHEMA = StructType(
 class CountTable:
     """Upsertable table of ``key -> values`` at ``root``, a folder shared by all executors."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str = "word", values: Sequence[str] | str = "cnt"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str | Sequence[str] = "word",
+        values: Sequence[str] | str = "cnt",
+        fold_every: int = 16,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.values = [values] if isinstance(values, str) else list(values)
+        self.fold_every = fold_every
         self.ledger = Ledger(spark, f"{self.root}/ledger", _LEDGER_SCHEMA)
 
-    def _ledger_rows(self) -> list:
-        return self.ledger.rows()
-
-    def _state(self) -> tuple[int, str | None, set[str], list]:
-        rows = self._ledger_rows()
-        latest = max(rows, key=lambda r: r.version, default=None)
-        if latest is None:
-            return 0, None, set(), rows
-        return latest.version, latest.folder, {r.batch_id for r in rows}, rows
-
     def applied(self, batch_id: str) -> bool:
         """Whether ``batch_id`` has already been applied."""
-        return str(batch_id) in self._state()[2]
+        return self.ledger.lookup(str(batch_id))[0]
 
-    def _snapshot(self, folder: str | None) -> DataFrame | None:
-        return None if folder is None else self.spark.read.parquet(folder)
+    def _folded(self, rows: DataFrame, mode: str) -> DataFrame:
+        """One row per key (NULL is a key): the values' sums, or those of the latest batch."""
+        if mode == "add":
+            aggs = [F.sum(F.coalesce(F.col(v), F.lit(0)).cast("decimal(28,0)")).cast("long").alias(v) for v in self.values]
+        else:
+            aggs = [F.max_by(v, "_seq").alias(v) for v in self.values]
+        return rows.groupBy(*self.keys).agg(*aggs)
+
+    def _current(self, last: Row) -> DataFrame:
+        rows = self.spark.read.parquet(*last.folders)
+        return rows.drop("_seq") if len(last.folders) == 1 else self._folded(rows, last.mode)
 
     def read(self) -> DataFrame | None:
-        """The latest snapshot, or None before the first upsert."""
-        return self._snapshot(self._state()[1])
+        """The table after the latest upsert, or None before the first; later upserts don't change it."""
+        last = self.ledger.lookup("")[1]
+        return None if last is None else self._current(last)
 
     def upsert(self, batch_id: str, updates: DataFrame, mode: str = "add") -> bool:
         """Fold ``updates`` (key and value columns, one row per key) in; False if the batch was applied.
@@ -77,31 +84,16 @@ class CountTable:
         if mode not in ("add", "replace"):
             raise ValueError("mode must be 'add' or 'replace'")
         batch_id = str(batch_id)
-        version, folder, done, rows = self._state()
-        if batch_id in done:
+        known, last = self.ledger.lookup(batch_id)
+        if known:
             return False
-        k = self.key
-        upd = updates.select(F.col(k).alias("_k_new"), *[F.col(v).cast("long").alias(f"_new_{v}") for v in self.values])
-        current = self._snapshot(folder)
-        if current is None:
-            merged = upd.select(
-                F.col("_k_new").alias(k), *[F.col(f"_new_{v}").alias(v) for v in self.values]
-            )
-        else:
-            cur = current.select(F.col(k).alias("_k_old"), *[F.col(v).alias(f"_old_{v}") for v in self.values])
-            joined = cur.join(upd, F.col("_k_old").eqNullSafe(F.col("_k_new")), "full_outer")
-            # A row came from the batch when its batch key is set, or both keys are NULL and it matched.
-            has_new = F.col(f"_new_{self.values[0]}").isNotNull()
-            outs = []
-            for v in self.values:
-                old, new = F.col(f"_old_{v}"), F.col(f"_new_{v}")
-                if mode == "add":
-                    outs.append((F.coalesce(old, F.lit(0)) + F.coalesce(new, F.lit(0))).cast("long").alias(v))
-                else:
-                    outs.append(F.when(has_new, new).otherwise(old).cast("long").alias(v))
-            merged = joined.select(F.when(has_new, F.col("_k_new")).otherwise(F.col("_k_old")).alias(k), *outs)
-        nxt = version + 1
-        target = f"{self.root}/data/v{nxt:010d}-{uuid.uuid4().hex}"
-        merged.write.mode("errorifexists").parquet(target)
-        self.ledger.append((batch_id, nxt, target), known=rows)
+        seq = 1 if last is None else last.seq + 1
+        live = [] if last is None else last.folders
+        rows = updates.select(*self.keys, *[F.col(v).cast("long").alias(v) for v in self.values])
+        if len(live) >= self.fold_every or (len(live) > 1 and mode != last.mode):
+            both = self._current(last).withColumn("_seq", F.lit(0)).unionByName(rows.withColumn("_seq", F.lit(1)))
+            rows, live = self._folded(both, mode), []
+        folder = f"{self.root}/data/{seq:010d}-{uuid.uuid4().hex}"
+        rows.withColumn("_seq", F.lit(seq).cast("long")).write.mode("errorifexists").parquet(folder)
+        self.ledger.append((batch_id, mode, [*live, folder]), seq)
         return True

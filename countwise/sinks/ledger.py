@@ -15,15 +15,15 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 _FULL = re.compile(r"/v=(\d+)/full=1/")
 
 
 class Ledger:
-    """Entries of ``schema`` under ``root``; ``rows()`` returns them all, oldest first."""
+    """Entries of ``schema``, whose first field names the batch, under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, compact_every: int = 100):
         self.spark = spark
@@ -31,28 +31,41 @@ class Ledger:
         self.schema = schema
         self.compact_every = compact_every
 
-    def rows(self) -> list[Row]:
+    def _entries(self) -> DataFrame | None:
         try:
             table = self.spark.read.parquet(self.root)
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            return []  # no entry has been written yet
+            return None  # no entry has been written yet
         fulls = [int(m.group(1)) for m in (_FULL.search(p) for p in table.inputFiles()) if m]
         last_full = max(fulls, default=-1)
         wanted = ((F.col("v") == last_full) & (F.col("full") == 1)) | ((F.col("v") > last_full) & (F.col("full") == 0))
-        picked = table.where(wanted).orderBy("v").select(*self.schema.fieldNames())
-        return picked.collect()
-
-    def append(self, entry: tuple, known: list[Row] | None = None) -> None:
-        """Add ``entry``; ``known`` may pass the rows just read, to spare a second read."""
-        rows = self.rows() if known is None else known
-        seq = len(rows) + 1
-        self.spark.createDataFrame([entry], self.schema).coalesce(1).write.mode("errorifexists").parquet(
-            f"{self.root}/v={seq}/full=0/a=t{uuid.uuid4().hex}"
-        )
+        return table.where(wanted).select("seq", *self.schema.fieldNames())
+
+    def rows(self) -> list[Row]:
+        """All entries, oldest first."""
+        entries = self._entries()
+        return [] if entries is None else entries.orderBy("seq").collect()
+
+    def lookup(self, batch: object) -> tuple[bool, Row | None]:
+        """Whether ``batch`` is recorded, and the latest entry with its number ``seq``; the rest is not fetched."""
+        entries = self._entries()
+        if entries is None:
+            return False, None
+        names = self.schema.fieldNames()
+        found = entries.agg(
+            F.coalesce(F.max(F.col(names[0]) == F.lit(batch)), F.lit(False)).alias("known"),
+            F.max(F.struct("seq", *names)).alias("last"),
+        ).first()
+        return found.known, found.last
+
+    def append(self, entry: tuple, seq: int) -> None:
+        """Add ``entry`` as number ``seq``, one more than the latest entry's."""
+        numbered = StructType([StructField("seq", LongType(), False), *self.schema.fields])
+        self._write(self.spark.createDataFrame([(seq, *entry)], numbered), f"v={seq}/full=0")
         if seq % self.compact_every == 0:
-            everything = [tuple(r) for r in rows] + [entry]
-            self.spark.createDataFrame(everything, self.schema).coalesce(1).write.mode("errorifexists").parquet(
-                f"{self.root}/v={seq}/full=1/a=t{uuid.uuid4().hex}"
-            )
+            self._write(self._entries(), f"v={seq}/full=1")
+
+    def _write(self, entries: DataFrame, folder: str) -> None:
+        entries.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{folder}/a=t{uuid.uuid4().hex}")

@@ -39,7 +39,7 @@ def test_ledger_reads_latest_full_copy_and_later_entries(spark):
     schema = StructType([StructField("n", LongType(), False)])
     ledger = Ledger(spark, fresh_dir(spark, "ledger"), schema, compact_every=3)
     for i in range(1, 8):
-        ledger.append((i,))
+        ledger.append((i,), i)
     assert [r.n for r in ledger.rows()] == list(range(1, 8))
     files = spark.read.parquet(ledger.root).where("v = 6 AND full = 1").count()
     assert files == 6
@@ -53,3 +53,23 @@ def test_count_table_survives_many_batches(spark):
     table.upsert("b3", spark.createDataFrame([("a", 100)], "word string, cnt long"))
     got = dict((r.word, r.cnt) for r in table.read().collect())
     assert got["a"] == 9 and got["w8"] == 8 and len(got) == 10
+
+
+def test_an_upsert_writes_its_batch_and_folds_now_and_then(spark):
+    table = CountTable(spark, fresh_dir(spark, "deltas"), fold_every=3)
+    table.upsert("start", spark.range(1000).selectExpr("concat('w', id) AS word", "1L AS cnt"))
+    sizes = []
+    for i in range(4):
+        table.upsert(f"b{i}", spark.createDataFrame([("w1", 1), ("new", 2)], "word string, cnt long"))
+        sizes.append(spark.read.parquet(table.ledger.rows()[-1].folders[-1]).count())
+    assert sizes == [2, 2, 1001, 2]
+    got = {r.word: r.cnt for r in table.read().collect()}
+    assert len(got) == 1001 and got["w1"] == 5 and got["new"] == 8 and got["w2"] == 1
+
+
+def test_modes_can_alternate(spark):
+    table = CountTable(spark, fresh_dir(spark, "modes"), key=["day", "word"])
+    for i, (mode, n) in enumerate([("add", 5), ("replace", 7), ("add", 1), ("add", 1), ("replace", 3), ("add", 2)]):
+        table.upsert(f"b{i}", spark.createDataFrame([(None, "a", n)], "day string, word string, cnt long"), mode=mode)
+    table.upsert("b9", spark.createDataFrame([("d", "a", 4)], "day string, word string, cnt long"))
+    assert sorted(table.read().collect(), key=str) == sorted([(None, "a", 5), ("d", "a", 4)], key=str)
