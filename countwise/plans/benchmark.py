@@ -1,23 +1,23 @@
 """The published join benchmark, rerun over the join tables.
 
 The published runs joined inputs of 0.8, 1.6, 2.4, 3.2 and 4.0 GB with 1 to 12
-partitions.  Here the inputs are ``left_records`` and ``right_records`` at their
-own size (size 1) and as 2 to 5 copies of themselves, keeping the published
-1 : 2 : 3 : 4 : 5 ratio of sizes.  A copy number is a second join key, so
-copies never join each other and the output grows with the copies.  Each
-configuration runs the partitioned join to completion (no-op sink) and is
-timed; the published seconds are listed beside it.
+partitions.  Here the inputs are copies of ``left_records`` and ``right_records``,
+as many as reach the asked size, in the published 1 : 2 : 3 : 4 : 5 ratio.  A
+copy number is a second join key, so copies never join each other and the
+output grows with the copies.  Each configuration runs the partitioned join to
+completion (no-op sink) and is timed; the bytes and rows reported are those of
+that run, and the published seconds are listed beside it.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from countwise.operators.joins import inner_join_partitioned, join_cardinality
+from countwise.operators.joins import inner_join_partitioned
 from countwise.sources.tables import read_table
 
 # The published Spark runs: (input size in GB, partitions, seconds).
@@ -31,9 +31,10 @@ PUBLISHED_RUNS = [
 
 RESULT_SCHEMA = StructType(
     [
-        StructField("data_gb", DoubleType(), False),
+        StructField("published_gb", DoubleType(), False),
         StructField("partitions", IntegerType(), False),
         StructField("copies", IntegerType(), False),
+        StructField("input_bytes", LongType(), False),
         StructField("input_rows", LongType(), False),
         StructField("output_rows", LongType(), False),
         StructField("seconds", DoubleType(), False),
@@ -47,18 +48,31 @@ def copies_of(df: DataFrame, copies: int) -> DataFrame:
     return df.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
 
-def timed_join_workload(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per published configuration: its size and partitions, rows in and out, and seconds."""
+def _size(df: DataFrame, payload: str) -> tuple[int, int]:
+    """Rows of ``df`` and their bytes: eight per key, and the payload in UTF-8."""
+    rows, text = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(payload)), F.lit(0))).first()
+    return rows, 8 * rows + text
+
+
+def timed_join_workload(spark: SparkSession, tables: str, unit_bytes: int | None = None) -> DataFrame:
+    """One row per published configuration: its partitions, the bytes and rows really joined, and seconds.
+
+    ``unit_bytes`` is the input size that stands for the published 0.8 GB: pass 800_000_000 to run at
+    the published sizes.  By default it is the size of the tables themselves.
+    """
     left = read_table(spark, tables, "left_records").select("k", "lv")
     right = read_table(spark, tables, "right_records").select("k", "rv")
-    base_rows = left.count() + right.count()
-    base_pairs = join_cardinality(left.select("k"), right.select("k"), "k").first()["n_pairs"]
+    rows, size = (a + b for a, b in zip(_size(left, "lv"), _size(right, "rv")))
     results = []
     for gb, partitions, published in PUBLISHED_RUNS:
-        copies = int(round(gb / 0.8))
+        step = round(gb / 0.8)
+        copies = step if unit_bytes is None else max(1, round(step * unit_bytes / max(size, 1)))
         joined = inner_join_partitioned(copies_of(left, copies), copies_of(right, copies), ["k", "_copy"], partitions)
+        pairs = Observation()
         start = time.perf_counter()
-        joined.write.format("noop").mode("append").save()
+        joined.observe(pairs, F.count(F.lit(1)).alias("n")).write.format("noop").mode("append").save()
         seconds = time.perf_counter() - start
-        results.append((gb, partitions, copies, base_rows * copies, base_pairs * copies, round(seconds, 3), float(published)))
+        results.append(
+            (gb, partitions, copies, size * copies, rows * copies, pairs.get["n"], round(seconds, 3), float(published))
+        )
     return spark.createDataFrame(results, RESULT_SCHEMA)

@@ -7,7 +7,7 @@ the copies first (one hash-distinct shuffle on the line), jobs "over every row"
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.functions.tokens import token_count, tokens
@@ -15,6 +15,7 @@ from countwise.operators.keyed import number_by_key
 from countwise.operators.ranking import top_k, top_k_per_group
 from countwise.operators.text import distinct_lines, word_count as count_words
 from countwise.operators.text import explode_tokens as explode_tokens_op
+from countwise.session import fresh_dir
 from countwise.sources.tables import read_table
 
 # The same results in SQL over one view per table, for checking with another engine (DuckDB).
@@ -83,6 +84,29 @@ BIGRAM_COUNT_SQL = (
     "SELECT first, second, count(*) AS cnt FROM p GROUP BY first, second"
 )
 
+# The smallest log-likelihood ratio that chance explains in fewer than one case in a thousand.
+SIGNIFICANT = 10.83
+_TERMS = " + ".join(
+    f"CASE WHEN {o} = 0 THEN 0 ELSE ({o}) * ln(({o}) / ({e})) END"
+    for o, e in [
+        ("c", "r * s / n"),
+        ("r - c", "r * (n - s) / n"),
+        ("s - c", "(n - r) * s / n"),
+        ("n - r - s + c", "(n - r) * (n - s) / n"),
+    ]
+)
+COLLOCATIONS_SQL = (
+    f"WITH b AS ({BIGRAM_COUNT_SQL}), f AS (SELECT first, sum(cnt) AS r FROM b GROUP BY first), "
+    "g AS (SELECT second, sum(cnt) AS s FROM b GROUP BY second), "
+    "t AS (SELECT first, second, cnt, CAST(cnt AS DOUBLE) AS c, CAST(r AS DOUBLE) AS r, CAST(s AS DOUBLE) AS s, "
+    "CAST((SELECT sum(cnt) FROM b) AS DOUBLE) AS n FROM b JOIN f USING (first) JOIN g USING (second)) "
+    f"SELECT * FROM (SELECT first, second, cnt, 2 * ({_TERMS}) AS score FROM t WHERE c * n > r * s) WHERE score >= {SIGNIFICANT}"
+)
+SEARCH_INDEX_SQL = (
+    f"SELECT word, path, list(DISTINCT line_no ORDER BY line_no) AS line_nos "
+    f"FROM (SELECT path, line_no, unnest({_TOK}) AS word FROM text_lines) GROUP BY word, path"
+)
+
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "text_lines")
@@ -144,20 +168,25 @@ def top_k_words_per_file(spark: SparkSession, tables: str, k: int = 10) -> DataF
     return top_k_per_group(word_count_by_file(spark, tables), "path", k).select("path", "rank", "word", "cnt")
 
 
+def _written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new shared folder, for plans that read it several times."""
+    folder = fresh_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def tf_idf(spark: SparkSession, tables: str) -> DataFrame:
     """``path, word, tf, idf, tf_idf`` with tf = c(p, w) / T(p) and idf = ln(N / df(w)).
 
-    N, the number of files, is one scalar taken from a small aggregate.  The
-    per-file totals and per-word file counts are aggregates joined back on their
-    key; adaptive skew handling splits the partitions of a hot word or file.
+    The text is tokenized and counted once; the counts are written, since the
+    per-file totals and per-word file counts are further aggregates of them,
+    joined back on their key.  Adaptive skew handling splits the partitions of a
+    hot word or file.  N, the number of files, is one scalar of the path column.
     """
-    lines = _lines(spark, tables)
-    n_files = lines.select("path").distinct().count()
-    per_file = word_count_by_file(spark, tables)
+    n_files = _lines(spark, tables).select("path").distinct().count()
+    per_file = _written(word_count_by_file(spark, tables), "file-word-counts")
     totals = per_file.groupBy("path").agg(F.sum("cnt").alias("_total"))
-    # Counting files with cnt > 0 keeps the per-file count in every branch, so the
-    # three branches share one plan for it and adaptive execution reuses its shuffle.
-    dfreq = per_file.groupBy("word").agg(F.count_if(F.col("cnt") > 0).alias("_df"))
+    dfreq = per_file.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
     tf = F.col("cnt") / F.col("_total")
     idf = F.log(F.lit(float(n_files)) / F.col("_df"))
     return (
@@ -237,6 +266,44 @@ def bigram_count(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Set phrases: adjacent words standing together more often than chance explains.
+
+    ``first, second, cnt, score`` for every pair of the distinct lines whose count
+    exceeds its expectation with a log-likelihood ratio of at least ``SIGNIFICANT``.
+    The pair counts are written once; the totals per first and per second word
+    are aggregates of them, so a frequent word costs one row per partner.
+    """
+    pairs = _written(bigram_count(spark, tables), "pair-counts")
+    n = F.lit(float(pairs.agg(F.sum("cnt")).first()[0] or 0))
+    firsts = pairs.groupBy("first").agg(F.sum("cnt").cast("double").alias("_r"))
+    seconds = pairs.groupBy("second").agg(F.sum("cnt").cast("double").alias("_s"))
+    c, r, s = F.col("cnt").cast("double"), F.col("_r"), F.col("_s")
+
+    def term(seen: Column, expected: Column) -> Column:
+        return F.when(seen == 0, F.lit(0.0)).otherwise(seen * F.log(seen / expected))
+
+    score = 2 * (
+        term(c, r * s / n)
+        + term(r - c, r * (n - s) / n)
+        + term(s - c, (n - r) * s / n)
+        + term(n - r - s + c, (n - r) * (n - s) / n)
+    )
+    return (
+        pairs.join(firsts, on="first").join(seconds, on="second").where(c * n > r * s)
+        .select("first", "second", "cnt", score.alias("score")).where(F.col("score") >= SIGNIFICANT)
+    )
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """Where every word stands: ``word, path, line_nos``, the line numbers ascending and each once.
+
+    ``lines`` has ``path, line_no, line``; repeated rows add nothing.
+    """
+    words = lines.select("path", "line_no", F.explode(F.array_distinct(tokens("line"))).alias("word"))
+    return words.groupBy("word", "path").agg(F.array_sort(F.collect_set("line_no")).alias("line_nos"))
+
+
 def common_words(a: DataFrame, b: DataFrame) -> DataFrame:
     """Words counted in both tables ``a`` and ``b`` (each ``word, cnt``): ``word, cnt_lines, cnt_files``.
 

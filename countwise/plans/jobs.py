@@ -17,6 +17,8 @@ from countwise.operators.joins import inner_join, inner_join_partitioned
 from countwise.operators.keyed import sort_by_key
 from countwise.operators.text import distinct_lines, word_count
 from countwise.plans import countfiles
+from countwise.plans.corpus import search_index
+from countwise.plans.joins import join_rejects
 from countwise.session import fresh_dir
 from countwise.sinks.kv_text import kv_text_sink, read_kv_text
 from countwise.sources.tables import read_table
@@ -99,3 +101,22 @@ def inner_join_partitioned_written(spark: SparkSession, tables: str, n: int = 4)
     left, right = _join_sides(spark, tables)
     inner_join_job(left, right, "k", out, n=n)
     return spark.read.parquet(out).select("k", "lv", "rv")
+
+
+def search_index_job(lines: DataFrame, output: str) -> None:
+    """Write the search index of ``lines`` to the new Parquet folder ``output``, in UTF-8 byte order of word."""
+    search_index(lines).orderBy("word", "path").write.mode("errorifexists").parquet(output)
+
+
+def search_index_written(spark: SparkSession, tables: str) -> DataFrame:
+    """The search index of ``text_lines``, written to a new folder and read back: ``word, path, line_nos``."""
+    out = fresh_dir(spark, "search-index")
+    search_index_job(read_table(spark, tables, "text_lines"), out)
+    return spark.read.parquet(out)
+
+
+def join_rejects_written(spark: SparkSession, tables: str) -> DataFrame:
+    """The rows that the join of ``left_records`` and ``right_records`` drops, written to a new folder and read back."""
+    out = fresh_dir(spark, "join-rejects")
+    join_rejects(*_join_sides(spark, tables)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

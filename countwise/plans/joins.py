@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.operators import joins as ops
@@ -22,6 +22,19 @@ ORDERS_LINEITEM_JOIN_SQL = (
     "SELECT o_orderkey, o_custkey, l_linenumber, l_partkey FROM orders JOIN lineitem ON o_orderkey = l_orderkey"
 )
 
+AMOUNT_BY_TIER_SQL = (
+    r"SELECT regexp_extract_all(lv, '(?:^|\|)tier=([^|]*)', 1)[1] AS tier, count(*) AS n_pairs, "
+    r"CAST(sum(CASE WHEN regexp_full_match(amt, '-?[0-9]+\.[0-9]{2}') THEN CAST(amt AS DECIMAL(18,2)) END) AS DECIMAL(38,2)) AS amount "
+    r"FROM (SELECT lv, regexp_extract_all(rv, '(?:^|\|)amt=([^|]*)', 1)[1] AS amt "
+    "FROM left_records l JOIN right_records r ON l.k = r.k) GROUP BY 1"
+)
+JOIN_REJECTS_SQL = (
+    "SELECT 'left' AS side, k, lv AS payload, CASE WHEN k IS NULL THEN 'null_key' ELSE 'no_match' END AS reason "
+    "FROM left_records l WHERE NOT EXISTS (SELECT 1 FROM right_records r WHERE r.k = l.k) UNION ALL "
+    "SELECT 'right', k, rv, CASE WHEN k IS NULL THEN 'null_key' ELSE 'no_match' END "
+    "FROM right_records r WHERE NOT EXISTS (SELECT 1 FROM left_records l WHERE r.k = l.k)"
+)
+
 
 def _sides(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     left = read_table(spark, tables, "left_records").select("k", "lv")
@@ -91,3 +104,41 @@ def join_skew_report(spark: SparkSession, tables: str, top: int = 20) -> DataFra
         (F.col("n_pairs") / F.lit(float(pairs) if pairs else None)).alias("pair_share"),
         (F.col("n_right") / F.lit(float(right_rows) if right_rows else None)).alias("right_share"),
     )
+
+
+def _field(payload: str, name: str) -> Column:
+    """The value of the first ``name=value`` field of a ``|``-separated payload, or NULL."""
+    return F.try_element_at(F.regexp_extract_all(payload, F.lit(rf"(?:^|\|){name}=([^|]*)"), F.lit(1)), F.lit(1))
+
+
+def amount_by_tier(spark: SparkSession, tables: str) -> DataFrame:
+    """Event amounts per account tier over the inner join on ``k``: ``tier, n_pairs, amount``.
+
+    An account's tier is a field of ``lv``, an event's amount a field of ``rv``; events
+    without a readable amount still count as pairs.  Both sides are totalled per
+    key before they meet, so a hot key never forms its pairs.
+    """
+    left, right = _sides(spark, tables)
+    amt = _field("rv", "amt")
+    readable = F.when(amt.rlike(r"\A-?[0-9]+\.[0-9]{2}\z"), amt.cast("decimal(38,2)"))
+    accounts = left.where("k IS NOT NULL").groupBy("k", _field("lv", "tier").alias("tier")).agg(F.count(F.lit(1)).alias("_l"))
+    events = right.where("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias("_r"), F.sum(readable).alias("_amount"))
+    return accounts.join(events, on="k").groupBy("tier").agg(
+        F.sum(F.col("_l") * F.col("_r")).alias("n_pairs"),
+        F.sum(F.col("_amount") * F.col("_l").cast("decimal(20,0)")).cast("decimal(38,2)").alias("amount"),
+    )
+
+
+def join_rejects(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every row that the inner join of ``left (k, lv)`` and ``right (k, rv)`` drops: ``side, k, payload, reason``.
+
+    Rows without a key never reach the shuffle, however many they are.
+    """
+
+    def dropped(rows: DataFrame, other: DataFrame, side: str, payload: str) -> DataFrame:
+        keys = other.where("k IS NOT NULL").select("k").distinct()
+        unmatched = rows.where("k IS NOT NULL").join(keys, on="k", how="left_anti").withColumn("reason", F.lit("no_match"))
+        both = unmatched.unionByName(rows.where("k IS NULL").withColumn("reason", F.lit("null_key")))
+        return both.select(F.lit(side).alias("side"), "k", F.col(payload).alias("payload"), "reason")
+
+    return dropped(left, right, "left", "lv").unionByName(dropped(right, left, "right", "rv"))

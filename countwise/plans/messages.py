@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from countwise.operators.keyed import merge_counts as merge
 from countwise.operators.text import distinct_lines, word_count
+from countwise.functions.tokens import tokens
+from countwise.session import fresh_dir
+from countwise.sinks.count_table import CountTable
 from countwise.sources.tables import read_table
 
 # The same results in SQL over one view per table, for checking with another engine (DuckDB).
@@ -31,6 +34,13 @@ MERGED_CORPUS_STREAM_COUNTS_SQL = (
     f"UNION ALL SELECT line FROM {_MESSAGES})) GROUP BY word"
 )
 
+_LATE = "arrival_time > date_trunc('hour', event_time) + INTERVAL 2 HOUR"
+LATE_WINDOW_REPAIR_SQL = (
+    "SELECT date_trunc('hour', event_time) AS window_start, word, count(*) FILTER (WHERE NOT late) AS cnt_before, "
+    f"count(*) AS cnt_after FROM (SELECT event_time, {_LATE} AS late, unnest({_TOK}) AS word FROM line_stream) "
+    "GROUP BY 1, 2 HAVING bool_or(late)"
+)
+
 
 def distinct_messages(stream_rows: DataFrame) -> DataFrame:
     """One row per ``event_id``: its first delivery, with ``first_arrival`` the earliest arrival time.
@@ -132,3 +142,47 @@ def arrival_lag_report(spark: SparkSession, tables: str) -> DataFrame:
         F.col("_q")[0].alias("p50_lag_s"), F.col("_q")[1].alias("p90_lag_s"), F.col("_q")[2].alias("p99_lag_s"),
         "max_lag_s", "n_over_1h", "n_early",
     )
+
+
+def window_word_counts(stream_rows: DataFrame, late: bool) -> DataFrame:
+    """``window_start, word, cnt`` per UTC hour of event time, over its late rows or over all others.
+
+    A row is late when it arrives more than two hours after its window's start.
+    """
+    rows = stream_rows.withColumn("window_start", F.window("event_time", "1 hour").start)
+    is_late = F.col("arrival_time") > F.col("window_start") + F.expr("INTERVAL 2 HOURS")
+    words = rows.where(is_late if late else ~is_late).select("window_start", F.explode(tokens("line")).alias("word"))
+    return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def repair_windows(published: CountTable, batch_id: str, late_counts: DataFrame, changes: str) -> bool:
+    """Add ``late_counts`` to the published window counts once, listing every changed count in ``changes``.
+
+    The Parquet folder ``changes`` gets ``window_start, word, cnt_before, cnt_after``.  It is
+    written before the counts change, so a run that fails in between is repeated
+    whole, into another folder.  A batch that is already in does nothing and gives False.
+    """
+    if published.applied(batch_id):
+        return False
+    before = published.read().withColumnRenamed("cnt", "_before")
+    known = F.coalesce(F.col("_before"), F.lit(0))
+    late_counts.join(before, on=["window_start", "word"], how="left").select(
+        "window_start", "word", known.alias("cnt_before"), (known + F.col("cnt")).alias("cnt_after")
+    ).write.mode("errorifexists").parquet(changes)
+    listed = published.spark.read.parquet(changes)
+    return published.upsert(
+        batch_id, listed.select("window_start", "word", F.col("cnt_after").alias("cnt")), mode="replace"
+    )
+
+
+def late_window_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """Late rows of ``line_stream`` folded into the hourly word counts published without them.
+
+    ``window_start, word, cnt_before, cnt_after`` for every count that changes.
+    """
+    root = fresh_dir(spark, "window-repair")
+    rows = read_table(spark, tables, "line_stream").select("event_time", "arrival_time", "line")
+    published = CountTable(spark, f"{root}/published", key=["window_start", "word"])
+    published.upsert("on-time", window_word_counts(rows, late=False))
+    repair_windows(published, "late", window_word_counts(rows, late=True), f"{root}/changes")
+    return spark.read.parquet(f"{root}/changes")

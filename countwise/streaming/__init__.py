@@ -15,6 +15,7 @@ from countwise.streaming.jobs import (
     start_dedup_messages,
     start_dedup_word_count,
     start_late_row_report,
+    start_new_word_alerts,
     start_top_words_per_window,
     start_windowed_word_count,
     start_word_count,
@@ -30,4 +31,5 @@ __all__ = [
     "start_windowed_word_count",
     "start_top_words_per_window",
     "start_late_row_report",
+    "start_new_word_alerts",
 ]
