@@ -20,19 +20,16 @@ from pyspark.sql import functions as F
 from countwise.functions.tokens import tokens
 
 
-def distinct_lines(df: DataFrame, keys: Sequence[str] = ("path", "line_no")) -> DataFrame:
-    """Keep one row per line key, for tables where rows repeating a key are exact copies.
+def distinct_lines(df: DataFrame, keys: Sequence[str] = ("path", "line_no"), col: str = "line") -> DataFrame:
+    """``[*keys], col``: one row per line key, for tables where rows repeating a key are exact copies.
 
-    Because the copies are identical, a distinct over the selected columns keeps
+    Because the copies are identical, a distinct over these columns keeps
     exactly one row per key.  It plans as a hash aggregate with no aggregate
     buffer (partial, shuffle, final), where ``dropDuplicates(keys)`` would carry
     the text in a ``first()`` buffer and sort every row on both sides of the
-    shuffle.  ``keys`` must be among the columns of ``df``.
+    shuffle.
     """
-    missing = [k for k in keys if k not in df.columns]
-    if missing:
-        raise ValueError(f"line key columns not in the table: {missing}")
-    return df.distinct()
+    return df.select(*keys, col).distinct()
 
 
 def tokenize(df: DataFrame, col: Column | str, out: str = "tokens", count: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from countwise.plans import countfiles
 from countwise.plans.corpus import search_index
 from countwise.plans.joins import join_rejects
 from countwise.session import fresh_dir
-from countwise.sinks.kv_text import kv_text_sink, read_kv_text
+from countwise.sinks.kv_text import kv_text_sink, read_kv_text, read_written_lines
 from countwise.sources.tables import read_table
 from countwise.sources.text import text_scan
 
@@ -44,7 +44,7 @@ def word_count_job(
 
 def table_word_count_job(lines: DataFrame, output: str, col: str = "line", keys: Sequence[str] = ("path", "line_no")) -> None:
     """Drop repeated line keys, count every token of ``col``, and write sorted count files to ``output``."""
-    write_word_counts(word_count(distinct_lines(lines, keys), col), output)
+    write_word_counts(word_count(distinct_lines(lines, keys, col), col), output)
 
 
 def merge_count_files_job(count_lines: DataFrame, output: str, quarantine: str) -> None:
@@ -70,7 +70,7 @@ def kv_text_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Word counts of the distinct lines written as raw count lines, read back one row per file line."""
     out = fresh_dir(spark, "kv-text")
     table_word_count_job(read_table(spark, tables, "text_lines").select("path", "line_no", "line"), out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    return read_written_lines(spark, out)
 
 
 def merge_count_files(spark: SparkSession, tables: str) -> DataFrame:

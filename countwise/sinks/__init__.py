@@ -1,7 +1,7 @@
 """Writers: tab-separated count files, an exactly-once batch table, and an upsertable count table."""
 
-from countwise.sinks.kv_text import kv_lines, kv_text_sink, read_kv_text
+from countwise.sinks.kv_text import kv_lines, kv_text_sink, read_kv_text, read_written_lines
 from countwise.sinks.batch_table import BatchTable
 from countwise.sinks.count_table import CountTable
 
-__all__ = ["kv_lines", "kv_text_sink", "read_kv_text", "BatchTable", "CountTable"]
+__all__ = ["kv_lines", "kv_text_sink", "read_kv_text", "read_written_lines", "BatchTable", "CountTable"]

@@ -11,6 +11,7 @@ idempotent per batch id.
 
 from countwise.streaming.source import line_stream_schema, read_line_stream
 from countwise.streaming.jobs import (
+    dropped_by_watermark,
     start_count_by_source,
     start_dedup_messages,
     start_dedup_word_count,
@@ -22,6 +23,7 @@ from countwise.streaming.jobs import (
 )
 
 __all__ = [
+    "dropped_by_watermark",
     "line_stream_schema",
     "read_line_stream",
     "start_word_count",

@@ -90,3 +90,26 @@ def test_two_key_join_spreads_a_hot_key_and_plans_for_many_tasks(spark):
     per_task = joined.rdd.glom().map(len).collect()
     assert sum(per_task) == 9000 and max(per_task) < 9000 * 0.6
     assert inner_join_partitioned(left, right, ["a", "b"], 5000).columns == ["a", "b", "lv", "rv"]
+
+
+def test_amounts_per_tier_and_dropped_rows(spark, scratch):
+    from countwise.plans.joins import amount_by_tier, join_rejects
+
+    # Accounts and events made up for the test.
+    left = [(1, "x|tier=gold|tier=no"), (1, "x|tier=gold"), (2, None), (3, "xtier=gold"), (None, "tier=gold"), (9, "tier= gold")]
+    right = [(1, "e|amt=1.50"), (1, "e|amt=-0.25|amt=7.00"), (1, "amt=3"), (2, "amt=2.00"), (3, None), (8, "amt=1.00"), (None, None)]
+    ldf, rdf = spark.createDataFrame(left, "k long, lv string"), spark.createDataFrame(right, "k long, rv string")
+    ldf.write.parquet(f"{scratch}/left_records.parquet")
+    rdf.write.parquet(f"{scratch}/right_records.parquet")
+    got = {r.tier: (r.n_pairs, None if r.amount is None else str(r.amount)) for r in amount_by_tier(spark, scratch).collect()}
+    assert got == {"gold": (6, "2.50"), None: (2, "2.00")}
+    dropped = sorted(map(tuple, join_rejects(ldf, rdf).collect()), key=str)
+    assert dropped == sorted(
+        [
+            ("left", None, "tier=gold", "null_key"),
+            ("left", 9, "tier= gold", "no_match"),
+            ("right", 8, "amt=1.00", "no_match"),
+            ("right", None, None, "null_key"),
+        ],
+        key=str,
+    )

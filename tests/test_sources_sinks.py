@@ -119,3 +119,25 @@ def test_recursive_read_rule(spark):
     assert got == {"/r/a.txt": True, "/r/sub/b.txt": True, "/r/sub/_c": False, "/r/.d": False, "/other/e.txt": False}
     flat = {r.path: r.ok for r in df.select("path", is_read_by_line_reader("path", ["/r"]).alias("ok")).collect()}
     assert flat["/r/sub/b.txt"] is False and flat["/r/a.txt"] is True
+
+
+def test_a_first_word_that_begins_with_a_byte_order_mark_comes_back_whole(spark, scratch):
+    from countwise.sinks.kv_text import kv_text_sink, read_kv_text
+
+    words = {"\ufeffa": 1, "\ufeff\ufeffa": 1, "\uff21": 3, "\U0001f600": 4}
+    for name, single in (("one", True), ("many", False)):
+        df = spark.createDataFrame(list(words.items()), "word string, cnt long").repartition(4)
+        kv_text_sink(df, f"{scratch}/{name}", single_file=single)
+        assert sorted(map(tuple, read_kv_text(spark, f"{scratch}/{name}").collect())) == sorted(words.items())
+
+
+def test_merged_count_files_set_invalid_lines_aside(spark, scratch):
+    from countwise.plans.jobs import merge_count_files_job
+    from countwise.sinks.kv_text import read_kv_text
+
+    # Count lines made up for the test, some malformed on purpose.
+    lines = ["a\t2", "a\t3", "b\t-1", "no tab", "\t5", "a\t1\t1", "a\t 1", None, "c\t9223372036854775808"]
+    df = spark.createDataFrame([("/r/p", i, line) for i, line in enumerate(lines)], "path string, line_no long, line string")
+    merge_count_files_job(df, f"{scratch}/out", f"{scratch}/bad")
+    assert sorted(map(tuple, read_kv_text(spark, f"{scratch}/out").collect())) == [("a", 5), ("b", -1)]
+    assert sorted(r.line_no for r in spark.read.parquet(f"{scratch}/bad").collect()) == [3, 4, 5, 6, 7, 8]
