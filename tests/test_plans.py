@@ -31,3 +31,12 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
 def test_run_prefix_reaches_the_scan(spark, data_dir):
     plan = _plan(countfiles.run_count_delta(spark, f"{data_dir}/sf0.001"))
     assert "StringStartsWith(path,/counts/run-2026-03-23/)" in plan
+
+
+def test_jobs_with_several_totals_tokenize_once(spark, data_dir):
+    from countwise.plans import corpus
+
+    # The counts are written first; what is left reads them and never the text.
+    for job in (corpus.tf_idf, corpus.collocations):
+        files = job(spark, f"{data_dir}/sf0.001").inputFiles()
+        assert files and not any("text_lines" in f for f in files)
