@@ -66,11 +66,13 @@ class Windows:
         self.place = np.arange(len(self.item)) - np.repeat(np.cumsum(per_item) - per_item, per_item)
         self.length = np.minimum(sizes, window)[self.item]
         at = first[self.item] + self.place
-        self.low = _next_words(hashes, at, window)
         short = self.length < window
-        high = self.low.copy().view(np.uint8).reshape(-1, 8 * window)
-        high[np.arange(8 * window) >= 8 * self.length[:, None]] = 255
-        self.high = high.view(f"S{8 * window}").ravel()
+        # A short item matches whatever follows it, so its range leaves the bytes beyond it open.
+        beyond = np.arange(8 * window) >= 8 * self.length[:, None]
+        self.low = _next_words(hashes, at, window)
+        self.low.view(np.uint8).reshape(-1, 8 * window)[beyond] = 0
+        self.high = self.low.copy()
+        self.high.view(np.uint8).reshape(-1, 8 * window)[beyond] = 255
         self.starts = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.starts[_start_codes(hashes)[at[self.length >= _FILTER_WORDS]]] = True
         self.short = np.unique(hashes[at[short & (self.length < _FILTER_WORDS)]])

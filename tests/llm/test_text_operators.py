@@ -77,6 +77,16 @@ def test_contamination_equals_a_plain_search(spark, documents, data_dir):
     assert [(m.start, m.length) for m in one.matches] == [(1, one.n_words - 2)]
 
 
+def test_short_items_are_found_at_the_end_of_a_text(spark):
+    items = spark.createDataFrame(
+        [("short", "red fox"), ("long", "one two three four five six seven eight nine ten eleven")], "item_id string, text string"
+    )
+    for texts in (["red fox"], ["the red fox"], ["the red fox", "a red fox"], ["red fox", "zebra"]):
+        df = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+        got = [(r.n_hit, r.n_items, r.contaminated) for r in find_contamination(df, items).collect()]
+        assert got == [(2, 1, True) if "fox" in t else (0, 0, False) for t in texts]
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
