@@ -25,7 +25,7 @@ WIDEST = 40
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset(
-    "head title script style template noscript iframe noembed noframes object audio video canvas datalist".split()
+    "title script style template noscript iframe noembed noframes object audio video canvas datalist".split()
 )
 #: Blocks with an empty line around them, and blocks on lines of their own.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
@@ -102,7 +102,9 @@ def build_tree(html: str) -> Element:
                 beyond = frozenset() if name == "table" else frozenset(["table"]) | (_CELLS if name not in BLOCKS else frozenset())
                 _end(stack, frozenset([name]), beyond)
             continue
-        if name in ("html", "body"):
+        # A head ends where its first visible content begins, with or without an end tag, and what
+        # may stand in it is hidden by itself.  So its text needs no element around it.
+        if name in ("html", "head", "body"):
             continue
         if name in BLOCKS:
             _end(stack, *_PARAGRAPH)

@@ -79,6 +79,9 @@ def test_a_damaged_payload_is_an_error(spark, scratch):
         ("<div hidden>no</div><span style='display: none'>no</span><script>if(a<b)</script>yes", "yes"),
         ("<pre>\n  x\n    y</pre>", "  x\n    y"),
         ("<title>t</title><!-- c --><a href='>'>link</a>", "link"),
+        ("<head><title>t</title><body><p>x", "x"),
+        ("<html><head><title>t</title><style>b{}</style><p>x<p>y", "x\n\ny"),
+        ("<head><meta charset=utf-8><script>a</script></head><body>x", "x"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<a href=\"x", "<a href=\"x"),
     ],
