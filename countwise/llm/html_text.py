@@ -50,10 +50,10 @@ _PARAGRAPH = (frozenset(["p"]), frozenset(["td", "th", "table", "button", "capti
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.DOTALL
 )
-_INVISIBLE = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE
-)
-_NUMBER = r"""\s*=\s*["']?(\d{1,6})"""
+_ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']\S*+)))?""")
+#: A declaration that hides an element, at the start of a style or after another one or a comment.
+_HIDING = re.compile(r"(?:^|;|\*/)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.IGNORECASE)
+_NUMBER = re.compile(r"\s*(\d{1,6})")
 
 
 class Element:
@@ -65,14 +65,22 @@ class Element:
         self.tag, self.attributes = tag, attributes
         self.children: list[Element | str] = []
 
+    def value(self, name: str) -> str | None:
+        """An attribute's value, empty if only its name is given; None without the attribute."""
+        if name in self.attributes.lower():
+            for found in _ATTRIBUTE.finditer(self.attributes):
+                if found[1].lower() == name:
+                    return unescape(found[2] or found[3] or found[4] or "")
+        return None
+
     def number(self, name: str, usual: int) -> int:
-        found = re.search(rf"\b{name}{_NUMBER}", self.attributes, re.IGNORECASE) if self.attributes else None
+        found = _NUMBER.match(self.value(name) or "")
         return int(found[1]) if found else usual
 
     def visible(self) -> bool:
-        if self.tag in HIDDEN or self.tag == "dialog" and not re.search(r"\bopen\b", self.attributes):
+        if self.tag in HIDDEN or self.tag == "dialog" and self.value("open") is None:
             return False
-        return not (self.attributes and _INVISIBLE.search(self.attributes))
+        return self.value("hidden") is None and not _HIDING.search(self.value("style") or "")
 
 
 def _end(stack: list[Element], ended: frozenset[str], beyond: frozenset[str]) -> None:

@@ -82,6 +82,9 @@ def test_a_damaged_payload_is_an_error(spark, scratch):
         ("<head><title>t</title><body><p>x", "x"),
         ("<html><head><title>t</title><style>b{}</style><p>x<p>y", "x\n\ny"),
         ("<head><meta charset=utf-8><script>a</script></head><body>x", "x"),
+        ("<p title='A hidden gem' class=\"menu hidden lg:flex\">a<i data-style='display:none'>b</i><i alt=\"style='display:none'\">c</i>", "abc"),
+        ("<i HIDDEN=''>a</i><i class=x hidden>b</i><i style=\"color:red; Visibility : hidden\">c</i><i style=display:none>d</i>e", "e"),
+        ("<dialog class='open'>a</dialog><dialog open>b</dialog><ol><li title='value=7'>c</ol>", "b\n\n1. c"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<a href=\"x", "<a href=\"x"),
     ],
