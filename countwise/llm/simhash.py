@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countwise.llm.batches import add_columns, quoted
@@ -154,6 +154,14 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     return dealt.mapInArrow(run, "a long, b long")
 
 
+def _grouped(rows: DataFrame, first: Column, distance: int) -> DataFrame:
+    """``simhash, first, group``: every fingerprint's smallest ``first``, and the group it belongs to."""
+    prints = rows.groupBy("simhash").agg(F.min(first).alias("first"))
+    roots = connected_components(near_links(prints.select("simhash"), distance))
+    group = F.coalesce("root", "simhash")
+    return prints.join(roots, prints["simhash"] == roots["node"], "left").select("simhash", "first", group.alias("group"))
+
+
 def near_duplicates(
     df: DataFrame, key: str, text: str = "text", shingle: int = 4, distance: int = 4
 ) -> DataFrame:
@@ -167,10 +175,7 @@ def near_duplicates(
     shared_dir(df.sparkSession)
     rows = add_fingerprints(df, text, shingle, keep=[key]).checkpoint()
     name = F.col(quoted(key))
-    prints = rows.groupBy("simhash").agg(F.min(name).alias("first"))
-    roots = connected_components(near_links(prints.select("simhash"), distance))
-    group = F.coalesce("root", "simhash")
-    members = prints.join(roots, prints["simhash"] == roots["node"], "left").select("simhash", "first", group.alias("group"))
+    members = _grouped(rows, name, distance)
     named = members.groupBy("group").agg(F.min("first").alias("component"))
     return rows.join(members.join(named, "group").select("simhash", "component"), "simhash").select(
         name, "simhash", "component"
@@ -180,11 +185,21 @@ def near_duplicates(
 def keep_first_of_each_group(
     df: DataFrame, key: str, text: str = "text", shingle: int = 4, distance: int = 4
 ) -> DataFrame:
-    """The row with the smallest ``key`` of every group of near duplicates, with all its columns.
+    """One row of every group of near duplicates, with all its columns: the one with the smallest ``key``.
 
-    ``key`` identifies a row; of exact repeats of a row one stays.
+    A NULL key comes after all others.  Keys may repeat: rows with equal keys are told apart by
+    a hash of the whole row, so no row goes that has no near duplicate.
     """
-    groups = near_duplicates(df, key, text, shingle, distance)
-    stays = groups.select(F.col("component").alias("_stays")).distinct()
-    chosen = df.join(stays, F.col(quoted(key)).eqNullSafe(F.col("_stays")), "left_semi")
-    return chosen.dropDuplicates([key])
+    shared_dir(df.sparkSession)
+    # Hashing skips NULLs, so each value is followed by whether it is there. Maps have no hash;
+    # rows that differ in nothing else have equal texts, and one of them stays.
+    hashed = [F.col(quoted(f.name)) for f in df.schema if "map<" not in f.dataType.simpleString()]
+    row = F.xxhash64(*[c for value in hashed for c in (value, value.isNull())])
+    name = F.col(quoted(key))
+    place = F.struct(name.isNull().alias("missing"), name.alias("key"), row.alias("row"))
+    rows = add_fingerprints(df.select(place.alias("place"), F.col(quoted(text)).alias("text")), "text", shingle, keep=["place"])
+    first = _grouped(rows.checkpoint(), F.col("place"), distance).groupBy("group").agg(F.min("first").alias("first"))
+    stays = first.select(F.col("first.key").alias("_stays"), F.col("first.row").alias("_stays_row"))
+    marked = df.withColumn("_row", row)
+    chosen = marked.join(stays, name.eqNullSafe(F.col("_stays")) & (F.col("_row") == F.col("_stays_row")), "left_semi")
+    return chosen.dropDuplicates([key, "_row"]).drop("_row")

@@ -120,6 +120,14 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, documents):
     assert {r.doc_id for r in keep_first_of_each_group(documents, "doc_id").collect()} == set(want.values())
 
 
+def test_only_near_duplicates_go_whatever_their_keys(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(40)) for w in ("ab", "cd", "ef", "gh"))
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, four), (7, one.upper()), (5, None), (None, "")]
+    df = spark.createDataFrame([(k, t, {"a": 1}) for k, t in rows], "id long, text string, m map<string,int>")
+    got = [(r.id, r.text or "") for r in keep_first_of_each_group(df, "id").collect()]
+    assert sorted(got, key=str) == sorted([(7, one.upper()), (None, two), (5, three), (5, four), (5, "")], key=str)
+
+
 @pytest.mark.parametrize("distance", [0, 1, 4, 7])
 def test_crowded_buckets_lose_no_link(distance):
     ring, random = Ring(distance), np.random.default_rng(distance)
