@@ -11,6 +11,9 @@ by side as lanes of numpy arrays.  The end of a word resets the machine, so a ch
 such an end maps every entry state to the same exit state.  A running maximum (a prefix scan)
 composes these maps and gives each chunk its entry state.  What remains is to rerun the piece
 of a word that a boundary has cut off.
+
+The compiled states have room for a limited number of transitions.  Long input is read in parts
+that cannot fill it.  Between parts all states but the current one may be forgotten.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ from countwise.llm.words import per_text
 
 WORD_END = "</w>"
 CHUNK = 256
-SLOTS = 1 << 21
+SLOT_BITS = 21
 MOST_STATES = 150_000
 _SPREAD = 0x9E3779B97F4A7C15
 
@@ -48,10 +51,12 @@ class Transducer:
     """Token counts for a lower-casing byte-pair tokenizer with word-end tokens.
 
     ``spec`` is the text of a ``tokenizer.json`` whose normalizers are NFC, white space and
-    lower case, and whose pre-tokenizer keeps the matches of one pattern.
+    lower case, and whose pre-tokenizer keeps the matches of one pattern.  There is room for
+    two to the power of ``slot_bits`` transitions.
     """
 
-    def __init__(self, spec: str) -> None:
+    def __init__(self, spec: str, slot_bits: int = SLOT_BITS) -> None:
+        self.slots, self.shift = 1 << slot_bits, 64 - slot_bits
         spec = json.loads(spec)
         model, normalizer, splitter = spec["model"], spec["normalizer"], spec["pre_tokenizer"]
         if (
@@ -92,11 +97,17 @@ class Transducer:
         start = ((0, None, 0),)
         self.states = [(), start]
         self.numbers = {start: 1}
-        self.table = np.zeros(SLOTS, dtype=np.int64)
-        self.change = np.zeros(SLOTS, dtype=np.int8)
-        self.token = np.zeros(SLOTS, dtype=np.int32)
+        self.table = np.zeros(self.slots, dtype=np.int64)
+        self.change = np.zeros(self.slots, dtype=np.int8)
+        self.token = np.zeros(self.slots, dtype=np.int32)
         self.learned = 0
 
+    def _number(self, state: tuple) -> int:
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        return number
+
     def _merged(self, parts: list[str]) -> list[str]:
         ranks = self.ranks
         while len(parts) > 1:
@@ -136,25 +147,23 @@ class Transducer:
             number = 1
         else:
             state = (*((n, last, count - change) for n, last, count in alive if n in self.parents), (0, token, 0))
-            number = self.numbers.setdefault(state, len(self.states))
-            if number == len(self.states):
-                self.states.append(state)
-        slot = (key * _SPREAD & 0xFFFFFFFFFFFFFFFF) >> 43
+            number = self._number(state)
+        slot = (key * _SPREAD & 0xFFFFFFFFFFFFFFFF) >> self.shift
         while self.table[slot]:
-            slot = (slot + 1) % SLOTS
+            slot = (slot + 1) % self.slots
         self.table[slot], self.change[slot], self.token[slot] = key << 24 | number, change, self.ids[token]
         self.learned += 1
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """Where the transitions of ``keys`` lie in the hash table; new ones are compiled."""
-        slots = ((keys.astype(np.uint64) * np.uint64(_SPREAD)) >> np.uint64(43)).astype(np.int64)
+        slots = ((keys.astype(np.uint64) * np.uint64(_SPREAD)) >> np.uint64(self.shift)).astype(np.int64)
         found = self.table[slots]
         wrong = np.flatnonzero(found >> 24 != keys)
         while len(wrong):
             empty = found[wrong] == 0
             for key in np.unique(keys[wrong[empty]]).tolist():
                 self._learn(key)
-            slots[wrong] = np.where(empty, slots[wrong], (slots[wrong] + 1) % SLOTS)
+            slots[wrong] = np.where(empty, slots[wrong], (slots[wrong] + 1) % self.slots)
             found[wrong] = self.table[slots[wrong]]
             wrong = wrong[found[wrong] >> 24 != keys[wrong]]
         return slots
@@ -182,23 +191,37 @@ class Transducer:
         exits[order] = states
         return exits
 
-    def _outputs(self, symbols: np.ndarray, output: np.ndarray) -> np.ndarray:
-        """The output of each symbol's transition, from ``change`` or ``token``."""
-        written = np.zeros(len(symbols), dtype=output.dtype)
+    def _read(self, symbols: np.ndarray, state: int, output: np.ndarray, written: np.ndarray) -> int:
+        """Read ``symbols`` from ``state`` on, write each transition's output, return the exit state."""
         starts = np.arange(0, len(symbols), CHUNK)
         lengths = np.minimum(CHUNK, len(symbols) - starts)
-        exits = self._run(symbols, starts, lengths, np.ones(len(starts), dtype=np.int64), output, written)
+        entries = np.ones(len(starts), dtype=np.int64)
+        entries[0] = state
+        exits = self._run(symbols, starts, lengths, entries, output, written)
         # The first word end in each chunk makes its map constant; compose the maps in order.
         ends = np.flatnonzero(symbols > 255)
         first = np.append(ends, len(symbols))[np.searchsorted(ends, starts)]
         constant = first < starts + lengths
         latest = np.maximum.accumulate(np.where(constant, np.arange(len(starts)), 0))
-        # Each word cut by a boundary is read again, from the last constant map's exit to its end.
+        # Each word cut by a boundary is read again, from the last constant map's exit to its end
+        # or to the end of the symbols.
         after = np.flatnonzero(constant)
         after = after[after > 0]
-        source = latest[after - 1]
+        source = np.append(latest[after - 1], latest[-1])
         begin = starts[source] + lengths[source]
-        self._run(symbols, begin, first[after] + 1 - begin, exits[source], output, written)
+        stop = np.append(first[after] + 1, len(symbols))
+        return int(self._run(symbols, begin, stop - begin, exits[source], output, written)[-1])
+
+    def _outputs(self, symbols: np.ndarray, kind: str) -> np.ndarray:
+        """The output of each symbol's transition, from ``change`` or ``token``."""
+        written = np.zeros(len(symbols), dtype=getattr(self, kind).dtype)
+        state, at = 1, 0
+        while at < len(symbols):
+            state = self._make_room(state)
+            # A symbol is read twice at most and teaches one transition each time.
+            stop = at + (self.slots // 8 * 7 - self.learned) // 2
+            state = self._read(symbols[at:stop], state, getattr(self, kind), written[at:stop])
+            at = stop
         return written
 
     def _symbols(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -221,20 +244,23 @@ class Transducer:
         np.cumsum(~gaps, out=kept[1:])
         return symbols[~gaps], kept[bounds]
 
-    def _make_room(self) -> None:
-        if len(self.states) > MOST_STATES or self.learned > SLOTS // 4:
+    def _make_room(self, state: int) -> int:
+        """Forget all states but ``state`` if there are many; return its number from now on."""
+        if len(self.states) > MOST_STATES or self.learned > self.slots // 4:
+            current = self.states[state]
             self._forget()
+            return self._number(current)
+        return state
 
     def count(self, texts: Sequence[str | None]) -> np.ndarray:
         """Tokens of each text, as the tokenizer itself gives them without special tokens added."""
-        self._make_room()
         special = np.zeros(len(texts), dtype=np.int64)
         texts = list(texts)
         for i, text in enumerate(texts):
             if text and self.special.search(text):
                 texts[i], special[i] = self.special.subn(" ", text)
         symbols, bounds = self._symbols(texts)
-        return per_text(self._outputs(symbols, self.change), bounds) + special
+        return per_text(self._outputs(symbols, "change"), bounds) + special
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Token ids of texts without special strings, as little-endian 32-bit numbers.
@@ -242,9 +268,8 @@ class Transducer:
         Each symbol's output is the last token of the word so far.  Stepping back by that
         token's size from each word's end finds the word's tokens.
         """
-        self._make_room()
         symbols, bounds = self._symbols(texts)
-        last = self._outputs(symbols, self.token)
+        last = self._outputs(symbols, "token")
         ends = np.flatnonzero(symbols > 255)
         starts = np.append(0, ends[:-1] + 1)[: len(ends)]
         chosen = np.zeros(len(symbols) + 1, dtype=np.int64)

@@ -15,7 +15,7 @@ from countwise.llm.packing import pack_documents
 from countwise.llm.quality import add_measures, fit_votes, keep_good, score_quality
 from countwise.llm.queries import tokenizer_path
 from countwise.llm.simhash import Ring, keep_first_of_each_group, near_duplicates
-from countwise.llm.token_counts import count_tokens
+from countwise.llm.token_counts import Transducer, count_tokens
 from countwise.llm.toxicity import fit_toxicity, score_toxicity
 
 ODD = [
@@ -43,6 +43,17 @@ def test_token_counts_and_packed_ids_equal_the_tokenizer(spark, documents):
         assert np.frombuffer(b"".join(i for _, i in sorted(pieces[key])), dtype="<u4").tolist() == [*want, 1]
 
 
+def test_texts_with_more_transitions_than_there_is_room_for():
+    # Made-up random letters, like encoded binary data, with and without word ends.
+    letters = np.random.default_rng(3).choice(list("abcdefghijklmnopqrstuvwxyz"), 30_000)
+    texts = ["".join(letters), " ".join("".join(letters[i : i + 70]) for i in range(0, 30_000, 70)), "", "a b"]
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        small = Transducer(file.read(), slot_bits=12)
+    want = [Tokenizer.from_file(tokenizer_path()).encode(t, add_special_tokens=False).ids for t in texts]
+    assert small.count(texts).tolist() == [len(w) for w in want]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in small.encode(texts)] == want
+
+
 def _lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
