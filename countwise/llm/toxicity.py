@@ -33,25 +33,46 @@ _GAPS = [g for g in product(range(MOST_SKIPPED + 1), repeat=3) if sum(g) <= MOST
 _REACH = PHRASE + 3 + MOST_SKIPPED
 _NONE = 31
 
-# Symbols: letters 1 to 26, white space 27, characters beyond ASCII 29 and 30, the rest 28.
-_SYMBOLS = np.full(256, 28, dtype=np.uint32)
+# Symbols: letters 1 to 26, white space 27, the rest of ASCII 28. Other characters are their own symbols.
+_SYMBOLS = np.full(128, 28, dtype=np.uint32)
 _SYMBOLS[65:91] = _SYMBOLS[97:123] = np.arange(1, 27)
 _SYMBOLS[[9, 10, 11, 12, 13, 32]] = 27
-_SYMBOLS[128:192] = 29 + np.arange(64) % 2
-_SYMBOLS[192:] = 0
+
+# Two symbols make a pair, two pairs a sequence. Pairs below 1024 are exact, the others hashed.
+_PAIR_BITS = 11
+_CODES = 1 << 2 * _PAIR_BITS
+_EMPTY_PAIR = _NONE << 5 | _NONE
 
 #: Sequences that hold an empty symbol, which stands between texts.
-_EMPTY = np.zeros((32,) * 4, dtype=bool)
-_EMPTY[_NONE] = _EMPTY[:, _NONE] = _EMPTY[:, :, _NONE] = _EMPTY[..., _NONE] = True
-_EMPTY = _EMPTY.ravel()
+_EMPTY = np.zeros(1 << _PAIR_BITS, dtype=bool)
+_EMPTY[_NONE << 5 : (_NONE + 1) << 5] = _EMPTY[_NONE : 1024 : 32] = True
+_EMPTY = (_EMPTY[:, None] | _EMPTY).ravel()
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The pairs of two arrays of symbols."""
+    pairs = first << np.uint32(5) | second
+    wide = (first | second) > 31
+    a, b = first[wide], second[wide]
+    hashed = (a * np.uint32(0x85EBCA6B) + b) * np.uint32(0x9E3779B1) >> np.uint32(22) | np.uint32(1024)
+    pairs[wide] = np.where((a == _NONE) | (b == _NONE), np.uint32(_EMPTY_PAIR), hashed)
+    return pairs
 
 
 def _sequences(symbols: np.ndarray) -> Iterator[tuple[float, np.ndarray]]:
     """For every way to skip characters: its weight and the sequence from each place on."""
     n = len(symbols) - 3 - MOST_SKIPPED
-    pairs = [symbols[: len(symbols) - 1 - g] << np.uint32(5) | symbols[1 + g :] for g in range(MOST_SKIPPED + 1)]
+    pairs = [_pairs(symbols[: len(symbols) - 1 - g], symbols[1 + g :]) for g in range(MOST_SKIPPED + 1)]
     for a, b, c in _GAPS:
-        yield DECAY ** (a + b + c), pairs[a][:n] << np.uint32(10) | pairs[c][2 + a + b :][:n]
+        yield DECAY ** (a + b + c), pairs[a][:n] << np.uint32(_PAIR_BITS) | pairs[c][2 + a + b :][:n]
+
+
+def _symbols(text: str) -> np.ndarray:
+    """One symbol for each character of a text, upper and lower case alike."""
+    if text.isascii():
+        return _SYMBOLS[np.frombuffer(text.encode(), dtype=np.uint8)]
+    points = np.frombuffer(text.casefold().encode("utf-32-le", "replace"), dtype="<u4")
+    return np.where(points < 128, _SYMBOLS[np.minimum(points, 127)], points)
 
 
 def _joined(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,10 +80,10 @@ def _joined(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     parts, starts, at = [], [], 0
     gap = np.full(_REACH, _NONE, dtype=np.uint32)
     for text in texts:
-        data = np.frombuffer((text or "").encode("utf-8", "replace"), dtype=np.uint8)
-        parts += [_SYMBOLS[data], gap]
+        symbols = _symbols(text or "")
+        parts += [symbols, gap]
         starts.append(at)
-        at += len(data) + _REACH
+        at += len(symbols) + _REACH
     return np.concatenate([*parts, gap]), np.array(starts, dtype=np.int64)
 
 
@@ -86,7 +107,7 @@ def _phrase_codes(symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.n
     for place in range(PHRASE):
         for a, b, c in _GAPS:
             i, j, k = place + 1 + a, place + 2 + a + b, place + 3 + a + b + c
-            codes.append(((cut[:, place] << 5 | cut[:, i]) << 5 | cut[:, j]) << 5 | cut[:, k])
+            codes.append(_pairs(cut[:, place], cut[:, i]) << np.uint32(_PAIR_BITS) | _pairs(cut[:, j], cut[:, k]))
             decays.append(DECAY ** (a + b + c))
     rows = np.stack(codes, axis=1)
     rows[_EMPTY[rows]] = _NONE
@@ -127,11 +148,11 @@ class ToxicityModel(NamedTuple):
 
 def _first_weights(texts: Sequence[str | None], toxic: np.ndarray) -> np.ndarray:
     """Weigh unbroken sequences by how many toxic texts hold them, and how much rarer others do."""
-    holds = np.zeros((2, 1 << 20))
+    holds = np.zeros((2, _CODES), dtype=np.float32)
     for text, label in zip(texts, toxic.tolist()):
         symbols, _ = _joined([text])
         holds[int(label)][np.unique(next(_sequences(symbols))[1])] += 1
-    share = (holds + 0.5) / (np.array([[(~toxic).sum()], [toxic.sum()]]) + 1)
+    share = (holds + 0.5) / (np.array([[(~toxic).sum()], [toxic.sum()]], dtype=np.float32) + 1)
     return np.where(_EMPTY, 0, np.maximum(0, share[1] * np.log(share[1] / share[0]))).astype(np.float32)
 
 
@@ -150,7 +171,7 @@ def fit_toxicity(
     fit = [t for t, h in zip(texts, held) if not h]
     labels = toxic[~held]
     if labels.all() or not labels.any():
-        return ToxicityModel(np.zeros(1 << 20, dtype=np.float32), 1.0, 0.0)
+        return ToxicityModel(np.zeros(_CODES, dtype=np.float32), 1.0, 0.0)
     chooser = np.random.default_rng(seed)
     weights = _first_weights(fit, labels)
     sizes = np.array([len(t or "") for t in texts])
@@ -172,7 +193,7 @@ def fit_toxicity(
         half = [chooser.permutation(np.flatnonzero(y == s))[: landmarks // 2] for s in (1, -1)]
         marks = phrases[np.concatenate(half)]
         kernel = np.empty((len(phrases), len(marks)), dtype=np.float32)
-        table = np.zeros(1 << 20, dtype=np.float32)
+        table = np.zeros(_CODES, dtype=np.float32)
         for j, mark in enumerate(marks):
             np.add.at(table, mark, decays)
             table[_NONE] = 0
@@ -184,7 +205,7 @@ def fit_toxicity(
         scale = np.sqrt(values[-1] / len(marks))
         x = np.column_stack([kernel @ root / scale, np.ones(len(phrases))])
         machine = _support_vector_machine(x, y)
-        weights = np.zeros(1 << 20, dtype=np.float32)
+        weights = np.zeros(_CODES, dtype=np.float32)
         for mark, a in zip(marks, root @ machine[:-1] / scale):
             np.add.at(weights, mark, a * decays)
         weights[_EMPTY] = 0  # no phrase reaches beyond its text

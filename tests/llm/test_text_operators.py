@@ -203,3 +203,14 @@ def test_toxicity_finds_changed_insults_in_texts_it_has_not_seen(spark):
     assert min(got[i].score for i in range(70, 90)) > max(got[i].score for i in range(50))
     assert got[90].score == got[91].score < 0.5
     assert fit_toxicity([], []).score(["x"]).tolist() == [0.5]
+
+
+@pytest.mark.parametrize("letters,insult", [("абвгдежзиклмнопрстуфхцчшщыьэюя", "гробнак"), ("".join(map(chr, range(0x4E00, 0x4F00))), "丕乓丩乄")])
+def test_toxicity_is_learnt_in_any_script(letters, insult):
+    # Made-up texts of random letters; the invented words stand for insults.
+    random = np.random.default_rng(2)
+    words = ["".join(random.choice(list(letters), len(insult))) for _ in range(400)]
+    text = lambda *more: " ".join(random.permutation([*random.choice(words, 60), *more]))
+    model = fit_toxicity([text() for _ in range(200)] + [text(insult) for _ in range(60)], [False] * 200 + [True] * 60)
+    assert np.mean(model.score([text() for _ in range(100)]) >= 0.7) < 0.05
+    assert np.mean(model.score([text(insult.upper()) for _ in range(50)]) >= 0.7) > 0.95
