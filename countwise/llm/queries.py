@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwise.llm.decontaminate import find_contamination
+from countwise.llm.divergence import source_divergence
 from countwise.llm.html_text import extract_text
 from countwise.llm.packing import pack_documents
 from countwise.llm.quality import score_quality
@@ -130,3 +131,8 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     model = toxicity_model(documents, read_table(spark, tables, "labels"))
     scored = score_toxicity(documents, model, keep=["doc_id"])
     return scored.select("doc_id", _held_out("doc_id").alias("held_out"), "score", "predicted")
+
+
+def divergent_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart."""
+    return source_divergence(read_table(spark, tables, "documents"))
