@@ -18,6 +18,7 @@ from countwise.llm.packing import pack_documents
 from countwise.llm.quality import score_quality
 from countwise.llm.sharding import assign_shards
 from countwise.llm.simhash import near_duplicates
+from countwise.llm.similar_sets import similar_texts
 from countwise.llm.token_counts import count_tokens
 from countwise.llm.toxicity import ToxicityModel, labelled_sample, learn_toxicity, score_toxicity
 from countwise.llm.warc import read_archive, write_archive
@@ -136,3 +137,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def divergent_sources(spark: SparkSession, tables: str) -> DataFrame:
     """How far the sources of each language are apart, and the terms that set each one apart."""
     return source_divergence(read_table(spark, tables, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's number of different word sequences, and the smallest document it is linked to."""
+    groups = similar_texts(read_table(spark, tables, "documents"), "doc_id", shingle=4, percent=85)
+    return groups.withColumnRenamed("component", "component_id")
