@@ -9,8 +9,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,22 +35,31 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return left.join(right, on=keys, how="inner")
 
 
-def _heavy_keys(session: SparkSession, left: DataFrame, right: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
-    """``[*keys], _spread_left``: keys holding more than 1/(2n) of either side's rows.
+#: Name of a column added while joining: the hash of a row's key.
+_KEY = "_key_hash"
 
-    At most 4n keys can pass that bar, so the result has a proven size bound.  The counts are
-    exact; partial aggregation absorbs a hot key before the shuffle.  ``_spread_left`` says
-    whether the key is heavier on the left.  The result belongs to ``session``.  NULL keys never join, so they are left out.
+
+def _heavy_keys(left: DataFrame, right: DataFrame, n: int) -> tuple[list[int], list[int]]:
+    """Hashes of the keys that hold over 1/(2n) of a side's rows: those heavier on the left, and those on the right.
+
+    One pass finds at most a few keys per task that could be this frequent, and misses none.
+    Only those are then counted, so no side's keys are ever shuffled.
     """
-    columns = [F.col(k) for k in keys]
-    sides = left.select(*columns, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    support = max(1 / (2 * n), 1e-4)
+    sides = [side.select(_KEY).dropna() for side in (left, right)]
+    likely = sides[0].freqItems([_KEY], support).unionByName(sides[1].freqItems([_KEY], support)).collect()
+    likely = sorted({key for row in likely for key in row[0]})
+    if not likely:
+        return [], []
+    tagged = sides[0].select(_KEY, F.lit(1).alias("l"), F.lit(0).alias("r")).unionByName(
+        sides[1].select(_KEY, F.lit(0).alias("l"), F.lit(1).alias("r"))
     )
-    counts = sides.dropna().groupBy(*keys).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
-    total = counts.agg(F.sum("_l").alias("l"), F.sum("_r").alias("r")).first()
-    heavy = counts.where((F.col("_l") * 2 * n > (total.l or 0)) | (F.col("_r") * 2 * n > (total.r or 0)))
-    heavy = heavy.select(*keys, (F.col("_l") > F.col("_r")).alias("_spread_left"))
-    return session.createDataFrame(heavy.collect(), heavy.schema)
+    # All other keys fall into one group, which completes the totals.
+    group = F.when(F.col(_KEY).isin(likely), F.col(_KEY)).alias("key")
+    rows = tagged.groupBy(group).agg(F.sum("l").alias("l"), F.sum("r").alias("r")).collect()
+    left_total, right_total = sum(r.l for r in rows), sum(r.r for r in rows)
+    heavy = [r for r in rows if r.key is not None and (r.l * 2 * n > left_total or r.r * 2 * n > right_total)]
+    return [r.key for r in heavy if r.l > r.r], [r.key for r in heavy if r.l <= r.r]
 
 
 def inner_join_partitioned(
@@ -68,9 +79,10 @@ def inner_join_partitioned(
     With skew splitting off, a key holding a large share of one side would land
     in one task.  With ``salt_heavy_keys``, keys holding
     more than 1/(2n) of either side are salted: on the side where the key is
-    heavier its rows get a salt in [0, n), on the other side its rows
+    heavier its rows get a salt in [0, n), equal rows different ones, on the other side its rows
     are repeated once per salt, and the join matches on (key, salt).  Every pair
-    still meets exactly once; the key's work spreads over the n tasks.
+    still meets exactly once; the key's work spreads over the n tasks.  Without such keys
+    the inputs are joined as they are.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
@@ -92,8 +104,17 @@ def inner_join_partitioned(
     db = child.conf.get("spark.sql.globalTempDatabase", "global_temp")
     l2 = child.table(f"{db}.{left_view}")
     r2 = child.table(f"{db}.{right_view}")
-    if salt_heavy_keys and n > 1:
-        joined = _salted_join(l2, r2, keys, n, _heavy_keys(child, left, right, keys, n))
+    # Keys of different types that compare as equal must have equal hashes too.
+    common = left.select(*keys).unionByName(right.select(*keys)).schema
+    own_hash = F.when(
+        reduce(and_, [F.col(k).isNotNull() for k in keys]), F.xxhash64(*[F.col(k).cast(common[k].dataType) for k in keys])
+    )
+    hashed = [side.withColumn(_KEY, own_hash) for side in (left, right)]
+    on_left, on_right = _heavy_keys(*hashed, n) if salt_heavy_keys and n > 1 else ([], [])
+    if on_left or on_right:
+        salted_left = _salted(l2.withColumn(_KEY, own_hash), on_left, on_right, n)
+        salted_right = _salted(r2.withColumn(_KEY, own_hash), on_right, on_left, n)
+        joined = salted_left.hint("merge").join(salted_right, on=[*keys, "_salt"], how="inner").drop("_salt")
     else:
         joined = l2.hint("merge").join(r2, on=keys, how="inner")
     joined.columns  # resolve the plan before the views go away
@@ -102,19 +123,19 @@ def inner_join_partitioned(
     return joined
 
 
-def _salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], n: int, heavy: DataFrame) -> DataFrame:
-    heavy = F.broadcast(heavy)
-    every_salt = F.sequence(F.lit(0), F.lit(n - 1))
-
-    def salted(df: DataFrame, is_left: bool) -> DataFrame:
-        # A retried task must give each row the same salt, so it comes from the row itself.
-        own = F.array(F.pmod(F.xxhash64(*df.columns), F.lit(n)).cast("int"))
-        salts = F.when(F.col("_spread_left").isNull(), F.array(F.lit(0))).when(
-            F.col("_spread_left") == F.lit(is_left), own
-        ).otherwise(every_salt)
-        return df.join(heavy, on=list(keys), how="left").withColumn("_salt", F.explode(salts)).drop("_spread_left")
-
-    return salted(left, True).hint("merge").join(salted(right, False), on=[*keys, "_salt"], how="inner").drop("_salt")
+def _salted(rows: DataFrame, spread: list[int], repeated: list[int], n: int) -> DataFrame:
+    """``rows`` with ``_salt``: 0 to n - 1 by turns for the keys ``spread``, each of them for ``repeated``, else 0."""
+    columns = [c for c in rows.columns if c != _KEY]
+    every = F.when(F.col(_KEY).isin(repeated), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0)))
+    others = rows.where(~F.col(_KEY).isin(spread)).select(*columns, F.explode(every).alias("_salt"))
+    if not spread:
+        return others
+    # A retried task must give its rows the same salts again, so equal rows are counted, not numbered as they come.
+    counted = rows.where(F.col(_KEY).isin(spread)).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    turn = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n")))
+    dealt = counted.select(*columns, turn.alias("_turn"))
+    salt = F.pmod(F.xxhash64(*columns) % n + F.col("_turn"), F.lit(n)).cast("int")
+    return others.unionByName(dealt.select(*columns, salt.alias("_salt")))
 
 
 def _key_counts(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:

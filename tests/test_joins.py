@@ -92,6 +92,21 @@ def test_two_key_join_spreads_a_hot_key_and_plans_for_many_tasks(spark):
     assert inner_join_partitioned(left, right, ["a", "b"], 5000).columns == ["a", "b", "lv", "rv"]
 
 
+def test_repeated_rows_of_a_hot_key_are_spread(spark):
+    left = spark.createDataFrame([(1, "a"), (2, "b")], "k int, lv string")
+    right = spark.range(4000).selectExpr("1L AS k", "'same' AS rv").unionByName(spark.range(9).selectExpr("id AS k", "'other' AS rv"))
+    joined = inner_join_partitioned(left, right, "k", 8)
+    per_task = joined.rdd.glom().map(len).collect()
+    assert sum(per_task) == 4002 and len(per_task) == 8 and max(per_task) < 4002 * 0.4
+
+
+def test_without_hot_keys_nothing_is_counted_or_salted(spark):
+    left = spark.range(1000).selectExpr("id AS k", "id AS lv")
+    right = spark.range(2000).selectExpr("id AS k", "id AS rv")
+    plan = inner_join_partitioned(left, right, "k", 4)._jdf.queryExecution().toString()
+    assert "_salt" not in plan and "Aggregate" not in plan
+
+
 def test_amounts_per_tier_and_dropped_rows(spark, scratch):
     from countwise.plans.joins import amount_by_tier, join_rejects
 
