@@ -142,3 +142,42 @@ def join_rejects(left: DataFrame, right: DataFrame) -> DataFrame:
         return both.select(F.lit(side).alias("side"), "k", F.col(payload).alias("payload"), "reason")
 
     return dropped(left, right, "left", "lv").unionByName(dropped(right, left, "right", "rv"))
+
+
+TRADE_BY_NATION_SQL = (
+    "SELECT sn.n_name AS supplier_nation, cn.n_name AS customer_nation, CAST(year(l_shipdate) AS INTEGER) AS ship_year, "
+    "count(*) AS n_items, sum(l_extendedprice * (1 - l_discount)) AS revenue FROM lineitem "
+    "JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey JOIN supplier ON l_suppkey = s_suppkey "
+    "JOIN nation cn ON c_nationkey = cn.n_nationkey JOIN nation sn ON s_nationkey = sn.n_nationkey GROUP BY 1, 2, 3"
+)
+
+
+def trade_by_nation(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue between each supplier's and customer's nation per year of shipping.
+
+    ``supplier_nation, customer_nation, ship_year, n_items, revenue``.  Items are totalled per order, supplier and year
+    before they meet any other table, and per pair of nations' keys before the names are looked up.
+    """
+
+    def table(name: str, *columns: str) -> DataFrame:
+        return read_table(spark, tables, name).select(*columns)
+
+    items = table("lineitem", "l_orderkey", "l_suppkey", "l_shipdate", "l_extendedprice", "l_discount").where(
+        "l_orderkey IS NOT NULL AND l_suppkey IS NOT NULL"
+    )
+    items = items.groupBy("l_orderkey", "l_suppkey", F.year("l_shipdate").alias("ship_year")).agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum(F.expr("l_extendedprice * (1 - l_discount)")).alias("revenue")
+    )
+    orders = table("orders", "o_orderkey", "o_custkey").join(table("customer", "c_custkey", "c_nationkey"), F.expr("o_custkey = c_custkey"))
+    traded = items.join(orders, F.expr("l_orderkey = o_orderkey")).join(
+        table("supplier", "s_suppkey", "s_nationkey"), F.expr("l_suppkey = s_suppkey")
+    )
+    key = ["s_nationkey", "c_nationkey", "ship_year"]
+    totals = traded.groupBy(*key).agg(F.sum("n_items").alias("n_items"), F.sum("revenue").alias("revenue"))
+    sellers = table("nation", "n_nationkey", "n_name").toDF("s_nationkey", "supplier_nation")
+    buyers = table("nation", "n_nationkey", "n_name").toDF("c_nationkey", "customer_nation")
+    named = totals.join(sellers, on="s_nationkey").join(buyers, on="c_nationkey")
+    # Nations may share a name.
+    return named.groupBy("supplier_nation", "customer_nation", "ship_year").agg(
+        F.sum("n_items").alias("n_items"), F.sum("revenue").alias("revenue")
+    )

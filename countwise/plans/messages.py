@@ -7,14 +7,15 @@ same text and source, so a message is counted once by keeping one row per id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.operators.keyed import merge_counts as merge
+from countwise.operators.running import running_max
 from countwise.operators.text import distinct_lines, word_count
 from countwise.functions.tokens import tokens
 from countwise.session import fresh_dir
-from countwise.sinks.count_table import CountTable
+from countwise.sinks.batches import fold_sums, read_batches, write_batch
 from countwise.sources.tables import read_table
 
 # The same results in SQL over one view per table, for checking with another engine (DuckDB).
@@ -155,24 +156,21 @@ def window_word_counts(stream_rows: DataFrame, late: bool) -> DataFrame:
     return words.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def repair_windows(published: CountTable, batch_id: str, late_counts: DataFrame, changes: str) -> bool:
-    """Add ``late_counts`` to the published window counts once, listing every changed count in ``changes``.
+def repair_windows(spark: SparkSession, published: str, batch: str, late_counts: DataFrame, changes: str) -> DataFrame:
+    """Add ``late_counts`` to the window counts ``published`` as one batch, and list every count that changes.
 
-    The Parquet folder ``changes`` gets ``window_start, word, cnt_before, cnt_after``.  It is
-    written before the counts change, so a run that fails in between is repeated
-    whole, into another folder.  A batch that is already in does nothing and gives False.
+    The new Parquet folder ``changes`` gets ``window_start, word, cnt_before, cnt_after``.  A batch that is
+    applied again replaces itself and lists the same changes.
     """
-    if published.applied(batch_id):
-        return False
-    before = published.read().withColumnRenamed("cnt", "_before")
+    counted = read_batches(spark, published, "window_start timestamp, word string, cnt long", without=batch)
+    before = fold_sums(counted, ["window_start", "word"], ["cnt"]).withColumnRenamed("cnt", "_before")
     known = F.coalesce(F.col("_before"), F.lit(0))
     late_counts.join(before, on=["window_start", "word"], how="left").select(
         "window_start", "word", known.alias("cnt_before"), (known + F.col("cnt")).alias("cnt_after")
     ).write.mode("errorifexists").parquet(changes)
-    listed = published.spark.read.parquet(changes)
-    return published.upsert(
-        batch_id, listed.select("window_start", "word", F.col("cnt_after").alias("cnt")), mode="replace"
-    )
+    listed = spark.read.parquet(changes)
+    write_batch(listed.select("window_start", "word", (F.col("cnt_after") - F.col("cnt_before")).alias("cnt")), published, batch)
+    return listed
 
 
 def late_window_repair(spark: SparkSession, tables: str) -> DataFrame:
@@ -182,7 +180,72 @@ def late_window_repair(spark: SparkSession, tables: str) -> DataFrame:
     """
     root = fresh_dir(spark, "window-repair")
     rows = read_table(spark, tables, "line_stream").select("event_time", "arrival_time", "line")
-    published = CountTable(spark, f"{root}/published", key=["window_start", "word"])
-    published.upsert("on-time", window_word_counts(rows, late=False))
-    repair_windows(published, "late", window_word_counts(rows, late=True), f"{root}/changes")
-    return spark.read.parquet(f"{root}/changes")
+    write_batch(window_word_counts(rows, late=False), f"{root}/published", "on-time")
+    return repair_windows(spark, f"{root}/published", "late", window_word_counts(rows, late=True), f"{root}/changes")
+
+
+MESSAGE_BURSTS_SQL = (
+    "WITH m AS (SELECT DISTINCT source, event_id, event_time AS t FROM line_stream), "
+    "g AS (SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 30 MINUTE, true) AS starts FROM m WINDOW w AS (PARTITION BY source ORDER BY t)), "
+    "n AS (SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY source ORDER BY t, starts DESC ROWS UNBOUNDED PRECEDING) AS burst FROM g) "
+    "SELECT source, min(t) AS burst_start, max(t) AS burst_end, count(DISTINCT event_id) AS n_messages FROM n GROUP BY source, burst"
+)
+
+
+def bursts(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Each source's messages split at pauses longer than ``gap``: ``source, burst_start, burst_end, n_messages``.
+
+    NULL is a source like any other, and a message delivered more than once counts once.  A busy
+    source is cut into days, which separate tasks work on.
+    """
+    rows = messages.select("source", "event_id", "event_time").distinct()
+    timed = running_max(rows, "source", "event_time", F.col("event_time"), "_previous")
+    starts = F.col("_previous").isNull() | (F.col("event_time") > F.col("_previous") + F.expr(f"INTERVAL {gap}"))
+    placed = running_max(timed, "source", "event_time", F.when(starts, F.col("event_time")), "burst_start", inclusive=True)
+    # One row per message first, so that a long burst is counted by many tasks.
+    once = placed.groupBy("source", "burst_start", "event_id").agg(F.max("event_time").alias("_last"))
+    return once.groupBy("source", "burst_start").agg(F.max("_last").alias("burst_end"), F.count(F.lit(1)).alias("n_messages"))
+
+
+def message_bursts(spark: SparkSession, tables: str) -> DataFrame:
+    """When each channel of ``line_stream`` was active, with pauses of over 30 minutes between bursts."""
+    return bursts(read_table(spark, tables, "line_stream"))
+
+
+# The smallest log-likelihood ratio that chance explains in fewer than one case in a thousand.
+SIGNIFICANT = 10.83
+_CELLS = [("n", "m", "n + p"), ("m - n", "m", "m - n + q - p"), ("p", "q", "n + p"), ("q - p", "q", "m - n + q - p")]
+_TREND = "2 * (" + " + ".join(
+    f"CASE WHEN {o} = 0 THEN 0 ELSE ({o}) * ln(CAST({o} AS DOUBLE) * (m + q) / (CAST({row} AS DOUBLE) * ({column}))) END"
+    for o, row, column in _CELLS
+) + ")"
+TRENDING_WORDS_SQL = (
+    f"WITH r AS (SELECT CAST(timezone('UTC', event_time) AS DATE) AS day, event_id, {_TOK} AS t FROM line_stream), "
+    "a AS (SELECT day, word, count(DISTINCT event_id) AS n FROM (SELECT day, event_id, unnest(t) AS word FROM r) GROUP BY 1, 2), "
+    "b AS (SELECT day, count(DISTINCT event_id) AS m FROM r GROUP BY 1), "
+    "c AS (SELECT a.day, word, n, m, CAST(coalesce((SELECT sum(x.n) FROM a x WHERE x.word = a.word AND x.day BETWEEN a.day - 7 AND a.day - 1), 0) AS BIGINT) AS p, "
+    "CAST(coalesce((SELECT sum(y.m) FROM b y WHERE y.day BETWEEN a.day - 7 AND a.day - 1), 0) AS BIGINT) AS q FROM a JOIN b USING (day)) "
+    f"SELECT * FROM (SELECT day, word, n AS n_messages, p AS n_before, {_TREND} AS score FROM c WHERE q > 0 AND n * q > p * m) "
+    f"WHERE score >= {SIGNIFICANT}"
+)
+
+
+def trending_words(spark: SparkSession, tables: str) -> DataFrame:
+    """Words that clearly more messages of a day use than in the week before: ``day, word, n_messages, n_before, score``.
+
+    ``score`` is the log-likelihood ratio of the two shares, at least ``SIGNIFICANT``.  A message counts once
+    per day and word, however often it is delivered or repeats the word.
+    """
+    rows = read_table(spark, tables, "line_stream").select(utc_day("event_time").alias("day"), "event_id", "line")
+    words = rows.select("day", "event_id", F.explode(F.array_distinct(tokens("line"))).alias("word")).distinct()
+    used = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    sent = rows.select("day", "event_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("m"))
+    number = F.unix_date("day")
+    week = Window.partitionBy("word").orderBy(number).rangeBetween(-7, -1)
+    used = used.withColumn("p", F.coalesce(F.sum("n").over(week), F.lit(0)))
+    # One row per day and offset: the messages of the seven days before each day.
+    after = sent.select(F.explode(F.expr("transform(sequence(1, 7), i -> date_add(day, i))")).alias("day"), F.col("m").alias("q"))
+    before = after.groupBy("day").agg(F.sum("q").alias("q"))
+    joined = used.join(sent.join(before, on="day"), on="day").where("q > 0 AND n * q > p * m")
+    scored = joined.select("day", "word", F.col("n").alias("n_messages"), F.col("p").alias("n_before"), F.expr(_TREND).alias("score"))
+    return scored.where(F.col("score") >= SIGNIFICANT)

@@ -1,7 +1,15 @@
-"""Writers: tab-separated count files, an exactly-once batch table, and an upsertable count table."""
+"""Writers: tab-separated count files, and tables written batch by batch."""
 
+from countwise.sinks.batches import fold_running_totals, fold_sums, read_batches, write_batch
 from countwise.sinks.kv_text import kv_lines, kv_text_sink, read_kv_text, read_written_lines
-from countwise.sinks.batch_table import BatchTable
-from countwise.sinks.count_table import CountTable
 
-__all__ = ["kv_lines", "kv_text_sink", "read_kv_text", "read_written_lines", "BatchTable", "CountTable"]
+__all__ = [
+    "fold_running_totals",
+    "fold_sums",
+    "kv_lines",
+    "kv_text_sink",
+    "read_batches",
+    "read_kv_text",
+    "read_written_lines",
+    "write_batch",
+]
