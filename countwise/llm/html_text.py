@@ -11,15 +11,17 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from html import unescape
+from textwrap import wrap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from countwise.llm.batches import add_columns
 
-#: Elements nested deeper than this are read as if they lay side by side.
-DEEPEST = 150
-#: Table columns are padded to this width at most; longer cells keep their text.
+#: Elements nested deeper than this are read as if they lay side by side; hidden ones, which are never
+#: laid out, only beyond the second limit.
+DEEPEST, DEEPEST_HIDDEN = 150, 512
+#: Longer lines of a table cell are broken, if another cell follows in the row.
 WIDEST = 40
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,9 +49,14 @@ IMPLIED_ENDS = {
 }
 _PARAGRAPH = (frozenset(["p"]), frozenset(["td", "th", "table", "button", "caption"]))
 
+# Every part takes what it can and gives nothing back, so a page is read once however broken it is.
+# Quotes only count after an equals sign.
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL,
 )
+#: Used from the first tag on that never ends, which is text then: a tag must end before the next one begins.
+_SHORT_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/<>]*+)([^<>]*+)>|<[!?/][^<>]*+>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']\S*+)))?""")
 #: A declaration that hides an element, at the start of a style or after another one or a comment.
 _HIDING = re.compile(r"(?:^|;|\*/)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)(?![\w-])", re.IGNORECASE)
@@ -95,8 +102,11 @@ def _end(stack: list[Element], ended: frozenset[str], beyond: frozenset[str]) ->
 def build_tree(html: str) -> Element:
     """The page's elements, with implied tags supplied and stray end tags ignored."""
     root = Element("html")
-    stack, at = [root], 0
-    while (tag := _TAG.search(html, at)) is not None:
+    stack, at, pattern = [root], 0, _TAG
+    while (tag := pattern.search(html, at)) is not None:
+        if pattern is _TAG and tag[0][-1] != ">" and not tag[0].startswith("<!--"):
+            pattern = _SHORT_TAG
+            continue
         if tag.start() > at:
             stack[-1].children.append(unescape(html[at : tag.start()]))
         at = tag.end()
@@ -131,8 +141,10 @@ def build_tree(html: str) -> Element:
             at = close.start() if close else len(html)
             if close:
                 at = html.find(">", close.start()) + 1 or len(html)
-        elif name not in VOID and len(stack) < DEEPEST:
-            stack.append(element)
+        elif name not in VOID and len(stack) < DEEPEST_HIDDEN:
+            # Only a hidden element passes the first limit, so everything beyond it is inside one.
+            if len(stack) != DEEPEST or not element.visible():
+                stack.append(element)
     if at < len(html):
         stack[-1].children.append(unescape(html[at:]))
     return root
@@ -180,9 +192,17 @@ def _inside(element: Element) -> list[str]:
     return page.finished()
 
 
+def _broken(lines: list[str]) -> list[str]:
+    """The lines, broken between words where they are too long for a table column."""
+    if all(len(line) <= WIDEST for line in lines):
+        return lines
+    return [part for line in lines for part in wrap(line, WIDEST, break_on_hyphens=False) or [""]]
+
+
 def _table(table: Element) -> list[str]:
     """A table's caption and rows; every column starts at the same place in all rows."""
     captions, rows, waiting = [], [], list(reversed(table.children))
+    below: dict[int, int] = {}  # columns taken by cells from above, and for how many more rows
     while waiting:
         part = waiting.pop()
         if isinstance(part, str):
@@ -193,19 +213,26 @@ def _table(table: Element) -> list[str]:
                 waiting += reversed(part.children)
             elif part.tag == "tr":
                 row: list[list[str]] = []
+                taken, below = below, {c: n - 1 for c, n in below.items() if n > 1}
                 for cell in part.children:
+                    if not (cell.strip() if isinstance(cell, str) else cell.visible()):
+                        continue
+                    while len(row) in taken:
+                        row.append([])
                     if isinstance(cell, str):
-                        if cell.strip():
-                            row.append([" ".join(cell.split())])
-                    elif cell.visible():
-                        row += [_inside(cell)] + [[]] * (min(cell.number("colspan", 1), 100) - 1)
-                rows.append(row)
+                        row.append([" ".join(cell.split())])
+                        continue
+                    wide, high = min(cell.number("colspan", 1), 1000), cell.number("rowspan", 1)
+                    if high > 1:
+                        below |= {len(row) + i: high - 1 for i in range(max(wide, 1))}
+                    row += [_inside(cell)] + [[]] * (wide - 1)
+                rows.append([_broken(cell) for cell in row[:-1]] + row[-1:])
             else:
                 captions += _inside(part)
     widths: list[int] = []
     for row in rows:
         widths += [0] * (len(row) - len(widths))
-        for i, cell in enumerate(row):
+        for i, cell in enumerate(row[:-1]):
             widths[i] = max(widths[i], min(max(map(len, cell), default=0), WIDEST))
     lines = captions
     for row in rows:
@@ -217,7 +244,10 @@ def _table(table: Element) -> list[str]:
 
 def _render(element: Element, page: Page) -> None:
     number = element.number("start", 1) if element.tag == "ol" else 0
-    for child in element.children:
+    children = element.children
+    if element.tag == "details" and element.value("open") is None:
+        children = [c for c in children if not isinstance(c, str) and c.tag == "summary"][:1]
+    for child in children:
         if isinstance(child, str):
             page.write(child)
             continue

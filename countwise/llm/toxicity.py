@@ -13,6 +13,7 @@ scored by adding up weights.  A text's score is that of its worst phrase.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -26,7 +27,7 @@ from countwise.llm.batches import add_columns, blocks, quoted
 
 #: Most characters skipped inside a sequence, and how much each one takes off its weight.
 MOST_SKIPPED = 3
-DECAY = 0.6
+DECAY = 0.85
 #: Places in a phrase at which a sequence may begin.
 PHRASE = 8
 _GAPS = [g for g in product(range(MOST_SKIPPED + 1), repeat=3) if sum(g) <= MOST_SKIPPED]
@@ -75,12 +76,37 @@ def _symbols(text: str) -> np.ndarray:
     return np.where(points < 128, _SYMBOLS[np.minimum(points, 127)], points)
 
 
+def _closed_up(symbols: np.ndarray) -> np.ndarray:
+    """The symbols without single marks inside words, and then without the gaps between letters that stand alone.
+
+    So an insult reads the same if its letters are parted by dots, and nearly so if by spaces.
+    """
+    letter = (symbols != 27) & (symbols != 28)
+    inside = np.zeros(len(symbols), dtype=bool)
+    inside[1:-1] = letter[:-2] & letter[2:]
+    symbols = symbols[~inside | (symbols != 28)]
+    letter = np.concatenate([[False] * 3, (symbols != 27) & (symbols != 28), [False] * 3])
+    # A gap goes if the letters on both of its sides have no other neighbour.
+    gap = letter[2:-4] & ~letter[1:-5] & ~letter[3:-3] & letter[4:-2] & ~letter[5:-1]
+    return symbols[~gap]
+
+
+def _with_letters_inserted(text: str, chooser: np.random.Generator) -> str:
+    """The text with a chance letter in the middle of every word of more than three characters."""
+
+    def changed(word: re.Match) -> str:
+        at = int(chooser.integers(1, len(word[0])))
+        return word[0][:at] + chr(int(chooser.integers(97, 123))) + word[0][at:]
+
+    return re.sub(r"[^\W\d_]{4,}", changed, text)
+
+
 def _joined(texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The texts' symbols with enough empty ones between them, and where each text begins."""
     parts, starts, at = [], [], 0
     gap = np.full(_REACH, _NONE, dtype=np.uint32)
     for text in texts:
-        symbols = _symbols(text or "")
+        symbols = _closed_up(_symbols(text or ""))
         parts += [symbols, gap]
         starts.append(at)
         at += len(symbols) + _REACH
@@ -168,6 +194,10 @@ def fit_toxicity(
     order = np.random.default_rng(seed).permutation(len(toxic))
     texts, toxic = [texts[i] for i in order], toxic[order]
     held = np.arange(len(toxic)) % 3 == 2
+    # Toxic texts count a second time with letters inserted, so that such changes are learnt too.
+    changer = np.random.default_rng(seed)
+    texts += [_with_letters_inserted(t or "", changer) for t, bad in zip(texts, toxic.tolist()) if bad]
+    held, toxic = np.append(held, held[toxic]), np.append(toxic, toxic[toxic])
     fit = [t for t, h in zip(texts, held) if not h]
     labels = toxic[~held]
     if labels.all() or not labels.any():

@@ -3,6 +3,7 @@
 import collections
 import os
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,25 @@ def test_chat_format_round_trips_and_masks_assistant_texts(spark):
         assert loss == [t for r, t in want if r == "assistant"]
         assert row.formatted.count(START) == row.formatted.count(END) == len(want)
     assert format_conversations(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<a", "x <y z ", "<a 'b", '<a b="c" ', "<!-", "</", "<p title='", "<div hidden>", "<td>", "&"])
+def test_broken_pages_are_read_in_time_that_grows_with_their_length(part):
+    # Made-up pages that were cut off or never closed their tags.
+    start = time.process_time()
+    render_html("<p>seen</p>" + part * (500_000 // len(part)))
+    assert time.process_time() - start < 10
+
+
+def test_hidden_text_stays_hidden_at_any_depth_of_the_page():
+    deep = "<div>" * 300 + "<div hidden>secret<div>secret</div>secret</div>seen" + "</div>" * 300
+    assert render_html(deep) == "seen"
+    assert render_html("<details><summary>more</summary>secret</details><details open>seen</details>") == "more\nseen"
+
+
+def test_table_columns_stay_in_line():
+    long = "word " * 20
+    lines = render_html(f"<table><tr><td>{long}<td>right<tr><td>a<td>b</table>").split("\n")
+    assert lines[0].index("right") == lines[-1].index("b") and " ".join(" ".join(lines).split()).count("word") == 20
+    page = "<table><tr><td rowspan=2>tall<td>one<td>x<tr><td>two<td>y<tr><td>a<td>b<td>c</table>"
+    assert render_html(page) == "tall  one  x\n      two  y\na     b    c"

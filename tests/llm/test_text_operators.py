@@ -201,6 +201,8 @@ def test_toxicity_finds_changed_insults_in_texts_it_has_not_seen(spark):
     assert np.mean([got[i].predicted for i in range(50)]) < 0.05
     assert np.mean([got[i].predicted for i in range(50, 70)]) > 0.95
     assert min(got[i].score for i in range(70, 90)) > max(got[i].score for i in range(50))
+    changes = ["Grobxnak", "gro.bnak", "g.r.o.b.n.a.k", "g r o b n a k"]
+    assert {c: np.mean(model.score([text(c) for _ in range(50)]) >= 0.7) > 0.85 for c in changes} == dict.fromkeys(changes, True)
     assert got[90].score == got[91].score < 0.5
     assert fit_toxicity([], []).score(["x"]).tolist() == [0.5]
 
