@@ -12,12 +12,15 @@ from countwise.operators.keyed import sum_by_key
 from countwise.plans.corpus import BIGRAM_COUNT_SQL, DISTINCT_LINES_WORD_COUNT_SQL, bigram_count, distinct_lines_word_count
 from countwise.session import fresh_dir
 
-# The same results in SQL over one view per table, for checking with another engine (DuckDB).
 #: A word is suspect if another one, a letter away, is at least this many times as frequent.
 TIMES_AS_FREQUENT = 100
+
+# The same results in SQL over one view per table, for checking with another engine (DuckDB).
+# DuckDB's lower() maps one character to one; a capital I with a dot becomes two.
+_LOWER = "lower(replace(word, chr(304), 'i' || chr(775)))"
 MISSPELT_WORDS_SQL = (
-    f"WITH w AS (SELECT lower(word) AS word, CAST(sum(cnt) AS BIGINT) AS cnt FROM ({DISTINCT_LINES_WORD_COUNT_SQL}) "
-    r"WHERE regexp_full_match(lower(word), '[\p{L}\p{M}]{4,}') GROUP BY 1), "
+    f"WITH w AS (SELECT {_LOWER} AS word, CAST(sum(cnt) AS BIGINT) AS cnt FROM ({DISTINCT_LINES_WORD_COUNT_SQL}) "
+    rf"WHERE regexp_full_match({_LOWER}, '[\p{{L}}\p{{M}}]{{4,}}') GROUP BY 1), "
     "p AS (SELECT word, cnt, i, substr(word, 1, i - 1) AS a, substr(word, i + 1) AS b FROM w, range(1, length(word) + 1) r(i)), "
     "e AS (SELECT x.word, x.cnt, y.word AS other, y.cnt AS n FROM p x JOIN p y ON x.i = y.i AND x.a = y.a AND x.b = y.b AND x.word != y.word "
     "UNION SELECT p.word, p.cnt, w.word, w.cnt FROM p JOIN w ON w.word = p.a || p.b "
@@ -31,6 +34,12 @@ NEXT_WORD_SQL = (
     "SELECT first, second, (cnt - 0.75::DOUBLE) / c + 0.75::DOUBLE * f / c * share AS prob, 0.75::DOUBLE * f / c AS backoff "
     "FROM b JOIN f USING (first) JOIN g USING (second) UNION ALL SELECT NULL, second, share, NULL FROM g"
 )
+WORD_FORMS_SQL = (
+    f"WITH n AS (SELECT word, cnt, nfc_normalize({_LOWER}) AS whole FROM ({DISTINCT_LINES_WORD_COUNT_SQL})), "
+    r"b AS (SELECT word, cnt, whole, regexp_replace(whole, '^[^\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+$', '', 'g') AS bare FROM n) "
+    "SELECT CASE WHEN bare = '' THEN whole ELSE bare END AS word, CAST(sum(cnt) AS BIGINT) AS cnt, count(*) AS n_forms, "
+    "first(b.word ORDER BY cnt DESC, b.word) AS top_form FROM b GROUP BY 1"
+)
 
 
 def _written(df: DataFrame, label: str) -> DataFrame:

@@ -9,6 +9,7 @@ is exactly-once: Spark's file sink, or ``foreachBatch`` writers that are
 idempotent per batch id.
 """
 
+from countwise.streaming.purchases import start_click_purchases
 from countwise.streaming.source import line_stream_schema, read_line_stream
 from countwise.streaming.jobs import (
     dropped_by_watermark,
@@ -26,6 +27,7 @@ __all__ = [
     "dropped_by_watermark",
     "line_stream_schema",
     "read_line_stream",
+    "start_click_purchases",
     "start_word_count",
     "start_dedup_word_count",
     "start_count_by_source",
