@@ -199,7 +199,7 @@ def keep_first_of_each_group(
     place = F.struct(name.isNull().alias("missing"), name.alias("key"), row.alias("row"))
     rows = add_fingerprints(df.select(place.alias("place"), F.col(quoted(text)).alias("text")), "text", shingle, keep=["place"])
     first = _grouped(rows.checkpoint(), F.col("place"), distance).groupBy("group").agg(F.min("first").alias("first"))
-    stays = first.select(F.col("first.key").alias("_stays"), F.col("first.row").alias("_stays_row"))
-    marked = df.withColumn("_row", row)
-    chosen = marked.join(stays, name.eqNullSafe(F.col("_stays")) & (F.col("_row") == F.col("_stays_row")), "left_semi")
-    return chosen.dropDuplicates([key, "_row"]).drop("_row")
+    # The whole row travels as one value, so no column of ``df`` can clash with a new one.
+    whole = df.select(F.struct(*[F.col(quoted(c)) for c in df.columns]).alias("whole"), place.alias("place"))
+    chosen = whole.join(first, F.col("place") == F.col("first"), "left_semi").dropDuplicates(["place"])
+    return chosen.select(*[F.col("whole")[c].alias(c) for c in df.columns])

@@ -139,6 +139,12 @@ def test_only_near_duplicates_go_whatever_their_keys(spark):
     assert sorted(got, key=str) == sorted([(7, one.upper()), (None, two), (5, three), (5, four), (5, "")], key=str)
 
 
+def test_the_rows_that_stay_keep_all_their_columns(spark):
+    df = spark.createDataFrame([(2, "a b", 5, "x"), (1, "a b", 6, None), (3, "c", 7, "y")], "id long, text string, _row long, `place.key` string")
+    kept = keep_first_of_each_group(df, "id")
+    assert kept.columns == df.columns and sorted(map(tuple, kept.collect())) == [(1, "a b", 6, None), (3, "c", 7, "y")]
+
+
 @pytest.mark.parametrize("distance", [0, 1, 4, 7])
 def test_crowded_buckets_lose_no_link(distance):
     ring, random = Ring(distance), np.random.default_rng(distance)
