@@ -2,70 +2,23 @@
 
 Each document's token ids end with an end mark.  Their number is split into powers of two: as
 many full sequences as fit, then one piece for every bit of the remainder.  Every piece is a
-sequence of its own.  Sequences of one length form a bucket, from which batches are drawn, so
-no sequence needs padding and none holds tokens of two documents.
+sequence of its own, so no sequence needs padding and none holds tokens of two documents.
+Sequences of one length form a bucket.  ``write_buckets`` keeps each bucket in a folder of its
+own, from which batches of equal length are read.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from countwise.llm.batches import add_columns, quoted
 from countwise.llm.token_counts import compiled
 
-#: Words whose ids a Python worker remembers.
-MOST_WORDS = 300_000
-#: Texts with special strings or separator control characters are encoded whole.
-_WHOLE = re.compile("<\\||[\x1c-\x1f]")
-
-
-class WordEncoder:
-    """Token ids of texts, with the ids of words remembered.
-
-    The tokenizer never joins characters across white space, so a text's ids are those of its
-    words in order.  New words go through the compiled tokenizer together.  The tokenizer
-    itself encodes the few texts that need its rules for special strings.
-    """
-
-    def __init__(self, spec: str) -> None:
-        self.spec = spec
-        self.tokenizer: Tokenizer | None = None
-        self.ids: dict[str, bytes] = {}
-
-    def _encode_whole(self, text: str) -> bytes:
-        self.tokenizer = self.tokenizer or Tokenizer.from_str(self.spec)
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit numbers; NULL is the empty text."""
-        if len(self.ids) > MOST_WORDS:
-            self.ids = {}
-        whole = {i for i, text in enumerate(texts) if text and _WHOLE.search(text)}
-        words = [
-            [] if i in whole or not text else (text.lower() if text.isascii() else text).split()
-            for i, text in enumerate(texts)
-        ]
-        new = list(set().union(*words).difference(self.ids))
-        self.ids.update(zip(new, compiled(self.spec).encode(new)))
-        encoded = [b"".join(map(self.ids.__getitem__, w)) for w in words]
-        for i in whole:
-            encoded[i] = self._encode_whole(texts[i])
-        return encoded
-
-
-@lru_cache(maxsize=1)
-def _encoder(spec: str) -> WordEncoder:
-    return WordEncoder(spec)
-
 
 def encode_documents(
     df: DataFrame, tokenizer: str, text: str = "text", end_id: int = 1, keep: Sequence[str] | None = None
@@ -75,7 +28,7 @@ def encode_documents(
     end = end_id.to_bytes(4, "little")
 
     def compute(texts: list[str | None]) -> list[pa.Array]:
-        return [pa.array([ids + end for ids in _encoder(spec.value).encode(texts)], pa.binary())]
+        return [pa.array([ids + end for ids in compiled(spec.value).encode(texts)], pa.binary())]
 
     return add_columns(df, text, compute, "ids binary", keep)
 
@@ -123,3 +76,12 @@ def pack_documents(
             F.lit(0).cast("long").alias("offset"),
         )
     )
+
+
+def write_buckets(pieces: DataFrame, folder: str) -> None:
+    """Write packed pieces as Parquet to a new ``folder``, with one sub-folder for every length.
+
+    Reading the folder ``length=512``, for example, gives sequences of 512 tokens alone.  No rows
+    are shuffled: each task adds its own file to every bucket it has pieces for.
+    """
+    pieces.write.partitionBy("length").parquet(folder)

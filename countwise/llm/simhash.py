@@ -4,8 +4,10 @@ A fingerprint has a bit for the majority of the document's shingle hashes.  Two
 linked if few bits differ.  The 64 bits are cut into segments that form a ring.  If at most d
 bits differ in all, there is a segment from which every chain of k following segments differs
 in no more than its proportional budget, k * d / (number of segments).  So fingerprints only
-meet if they agree in a whole segment and in half of the next one, and a pair is dropped as
-soon as a longer chain exceeds its budget.  The last chain is the full Hamming distance.
+meet if they agree in a whole segment and in two of the four halves that follow, and a pair is
+dropped as soon as a longer chain exceeds its budget.  For a distance of 4, that makes 2^26
+buckets of each kind, so even billions of different fingerprints leave them small.  The last
+chain is the full Hamming distance.
 
 Only distinct fingerprints are compared, and inside a crowded bucket a search outwards from
 one member after another finds the groups without listing their pairs.
@@ -14,6 +16,7 @@ one member after another finds the groups without listing their pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 
 from countwise.llm.batches import add_columns, quoted
 from countwise.llm.components import connected_components
+from countwise.llm.hot_keys import look_up
 from countwise.session import shared_dir
 
 #: Buckets of at most this many fingerprints are compared pair by pair, side by side.
@@ -63,18 +67,21 @@ class Ring:
     def __init__(self, distance: int) -> None:
         n = distance + 1
         cuts = [64 * i // n for i in range(n + 1)]
-        segments = [sum(1 << bit for bit in range(a, b)) for a, b in zip(cuts, cuts[1:])]
+        bits = lambda a, b: sum(1 << bit for bit in range(a, b))
+        segments = [bits(a, b) for a, b in zip(cuts, cuts[1:])]
+        halves = [(bits(a, (a + b) // 2), bits((a + b) // 2, b)) for a, b in zip(cuts, cuts[1:])]
         self.chains, self.keys = [], []
         self.budgets = [k * distance // n for k in range(1, n + 1)]
         for i in range(n):
             chain = [sum(segments[(i + j) % n] for j in range(k)) for k in range(1, n + 1)]
-            a = cuts[(i + 1) % n]
-            b = cuts[(i + 1) % n + 1]
-            halves = [sum(1 << bit for bit in range(a, (a + b) // 2)), sum(1 << bit for bit in range((a + b) // 2, b))]
+            after = [half for j in range(1, min(n, 3)) for half in halves[(i + j) % n]]
             # The second segment of a chain may differ in one bit, so one of its halves agrees.
-            for half in halves if n > 1 else [0]:
+            # With the third it may differ in two, so two of the four halves agree, one of them
+            # in the second segment.
+            agreeing = [x | y for x, y in combinations(after, 2)][:-1] if n > 2 else after or [0]
+            for more in agreeing:
                 self.chains.append(chain)
-                self.keys.append(segments[i] | half)
+                self.keys.append(segments[i] | more)
         self.masks = np.array(self.chains, dtype=np.uint64)
 
     def linked(self, kind: np.ndarray | int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -155,11 +162,13 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, first: Column, distance: int) -> DataFrame:
-    """``simhash, first, group``: every fingerprint's smallest ``first``, and the group it belongs to."""
-    prints = rows.groupBy("simhash").agg(F.min(first).alias("first"))
+    """``simhash, first, copies, group``: every fingerprint's smallest ``first``, its rows and its group."""
+    prints = rows.groupBy("simhash").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("copies"))
     roots = connected_components(near_links(prints.select("simhash"), distance))
     group = F.coalesce("root", "simhash")
-    return prints.join(roots, prints["simhash"] == roots["node"], "left").select("simhash", "first", group.alias("group"))
+    return prints.join(roots, prints["simhash"] == roots["node"], "left").select(
+        "simhash", "first", "copies", group.alias("group")
+    )
 
 
 def near_duplicates(
@@ -173,13 +182,14 @@ def near_duplicates(
     it, unless all keys of the group are NULL.  Other columns are not carried.
     """
     shared_dir(df.sparkSession)
-    rows = add_fingerprints(df, text, shingle, keep=[key]).checkpoint()
-    name = F.col(quoted(key))
-    members = _grouped(rows, name, distance)
-    named = members.groupBy("group").agg(F.min("first").alias("component"))
-    return rows.join(members.join(named, "group").select("simhash", "component"), "simhash").select(
-        name, "simhash", "component"
-    )
+    source = df.select(F.col(quoted(key)).alias("key"), F.col(quoted(text)).alias("text"))
+    rows = add_fingerprints(source, "text", shingle, keep=["key"]).checkpoint()
+    members = _grouped(rows, F.col("key"), distance).checkpoint()
+    named = members.groupBy("group").agg(F.min("first").alias("component"), F.count(F.lit(1)).alias("members"))
+    # One group may hold most fingerprints, and one fingerprint most rows.
+    prints = look_up(members.select("simhash", "copies", "group"), named.checkpoint(), ["group"], "members")
+    found = look_up(rows, prints.select("simhash", "copies", "component").checkpoint(), ["simhash"], "copies")
+    return found.select(F.col("key").alias(key), "simhash", "component")
 
 
 def keep_first_of_each_group(

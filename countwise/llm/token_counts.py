@@ -14,6 +14,9 @@ of a word that a boundary has cut off.
 
 The compiled states have room for a limited number of transitions.  Long input is read in parts
 that cannot fill it.  Between parts all states but the current one may be forgotten.
+
+A word longer than a chunk (encoded binary data, say) has no end to compose at and seldom repeats
+a state.  The tokenizer library reads such words, each by itself.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from countwise.llm.batches import add_columns
 from countwise.llm.words import per_text
@@ -58,6 +62,7 @@ class Transducer:
     def __init__(self, spec: str, slot_bits: int = SLOT_BITS) -> None:
         self.slots, self.shift = 1 << slot_bits, 64 - slot_bits
         spec = json.loads(spec)
+        self.spec, self.library = spec, None
         model, normalizer, splitter = spec["model"], spec["normalizer"], spec["pre_tokenizer"]
         if (
             model["type"] != "BPE"
@@ -70,7 +75,8 @@ class Transducer:
         self.pieces = regex.compile(pattern)
         # The same pattern for lower-case ASCII, which the standard library reads faster.
         self.ascii_pieces = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)
-        self.special = regex.compile("|".join(regex.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)")
+        self.marks = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = regex.compile("|".join(map(regex.escape, self.marks)) or r"(?!)")
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
         self.characters = _byte_characters()
         # A trie over the tokens' bytes. Node 0 is its root; a node may complete a token inside
@@ -212,8 +218,34 @@ class Transducer:
         stop = np.append(first[after] + 1, len(symbols))
         return int(self._run(symbols, begin, stop - begin, exits[source], output, written)[-1])
 
+    def _library_ids(self, word: np.ndarray) -> np.ndarray:
+        """The token ids of one word, given as its symbols, from the tokenizer library."""
+        if self.library is None:
+            # The word is normalized already, and doing it again could change it.
+            self.library = Tokenizer.from_str(json.dumps({**self.spec, "normalizer": None}))
+        text = word.astype(np.uint8).tobytes().decode("utf-8")
+        return np.array(self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.int64)
+
     def _outputs(self, symbols: np.ndarray, kind: str) -> np.ndarray:
-        """The output of each symbol's transition, from ``change`` or ``token``."""
+        """The output of each symbol's transition, from ``change`` or ``token``.
+
+        In words longer than a chunk only the last symbol of each token has one.
+        """
+        ends = np.flatnonzero(symbols > 255) + 1
+        lengths = np.diff(ends, prepend=0)
+        long = lengths > CHUNK
+        if not long.any():
+            return self._transitions(symbols, kind)
+        written = np.zeros(len(symbols), dtype=getattr(self, kind).dtype)
+        short = ~np.repeat(long, lengths)
+        written[short] = self._transitions(symbols[short], kind)
+        for begin, end in zip((ends - lengths)[long].tolist(), ends[long].tolist()):
+            ids = self._library_ids(symbols[begin:end])
+            written[begin - 1 + np.cumsum(self.sizes[ids])] = 1 if kind == "change" else ids
+        return written
+
+    def _transitions(self, symbols: np.ndarray, kind: str) -> np.ndarray:
+        """Read ``symbols`` with the compiled machine."""
         written = np.zeros(len(symbols), dtype=getattr(self, kind).dtype)
         state, at = 1, 0
         while at < len(symbols):
@@ -252,18 +284,38 @@ class Transducer:
             return self._number(current)
         return state
 
+    def _has_special(self, text: str | None) -> bool:
+        return bool(text) and any(mark in text for mark in self.marks)
+
     def count(self, texts: Sequence[str | None]) -> np.ndarray:
         """Tokens of each text, as the tokenizer itself gives them without special tokens added."""
         special = np.zeros(len(texts), dtype=np.int64)
         texts = list(texts)
         for i, text in enumerate(texts):
-            if text and self.special.search(text):
+            if self._has_special(text):
                 texts[i], special[i] = self.special.subn(" ", text)
         symbols, bounds = self._symbols(texts)
         return per_text(self._outputs(symbols, "change"), bounds) + special
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Token ids of texts without special strings, as little-endian 32-bit numbers.
+    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Token ids of each text, as little-endian 32-bit numbers; NULL is the empty text."""
+        parts, first, between = [], [], {}
+        for i, text in enumerate(texts):
+            first.append(len(parts))
+            if self._has_special(text):
+                between[i] = [self.marks[m].to_bytes(4, "little") for m in self.special.findall(text)]
+                parts.extend(self.special.split(text))
+            else:
+                parts.append(text)
+        ids = self._encode_plain(parts)
+        encoded = [ids[at] for at in first]
+        for i, marks in between.items():
+            rest = ids[first[i] + 1 : first[i] + 1 + len(marks)]
+            encoded[i] += b"".join(mark + part for mark, part in zip(marks, rest))
+        return encoded
+
+    def _encode_plain(self, texts: Sequence[str | None]) -> list[bytes]:
+        """Token ids of texts without special strings.
 
         Each symbol's output is the last token of the word so far.  Stepping back by that
         token's size from each word's end finds the word's tokens.
@@ -272,14 +324,14 @@ class Transducer:
         last = self._outputs(symbols, "token")
         ends = np.flatnonzero(symbols > 255)
         starts = np.append(0, ends[:-1] + 1)[: len(ends)]
-        chosen = np.zeros(len(symbols) + 1, dtype=np.int64)
+        chosen = np.zeros(len(symbols), dtype=bool)
         while len(ends):
-            chosen[ends + 1] = 1
+            chosen[ends] = True
             ends = ends - self.sizes[last[ends]]
             more = ends >= starts
             ends, starts = ends[more], starts[more]
-        ids = last[chosen[1:] == 1].astype("<u4").tobytes()
-        cuts = (4 * np.cumsum(chosen)[bounds]).tolist()
+        ids = last[chosen].astype("<u4").tobytes()
+        cuts = (4 * np.searchsorted(np.flatnonzero(chosen), bounds)).tolist()
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
 

@@ -3,15 +3,17 @@
 import collections
 import os
 import re
+import time
 
 import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+from countwise.llm import decontaminate
 from countwise.llm.components import connected_components
 from countwise.llm.decontaminate import find_contamination
-from countwise.llm.packing import pack_documents
+from countwise.llm.packing import pack_documents, write_buckets
 from countwise.llm.quality import add_measures, fit_votes, keep_good, score_quality
 from countwise.llm.queries import tokenizer_path
 from countwise.llm.simhash import Ring, keep_first_of_each_group, near_duplicates
@@ -54,6 +56,31 @@ def test_texts_with_more_transitions_than_there_is_room_for():
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in small.encode(texts)] == want
 
 
+def test_words_far_longer_than_any_token_are_read_in_time():
+    # Made-up long words, as encoded binary data has them, with letters that change when normalized twice.
+    random = np.random.default_rng(4)
+    words = ["".join(random.choice(list("abcXYZéJ̌你Σ"), n)) for n in (255, 256, 257, 2000)]
+    texts = ["a " + " it's ".join(words) + " b", "%" * 700 + "x<|endoftext|>" + words[3], None, *words]
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    with open(tokenizer_path(), encoding="utf-8") as file:
+        machine = Transducer(file.read())
+    assert machine.count(texts).tolist() == [len(w) for w in want]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in machine.encode(texts)] == want
+    start = time.process_time()
+    assert machine.count(["".join(random.choice(list("abcdefgh"), 1_000_000))])[0] > 100_000
+    assert time.process_time() - start < 15
+
+
+def test_buckets_hold_sequences_of_one_length(spark, tmp_path):
+    df = spark.createDataFrame([(i, "word " * i) for i in (0, 1, 6, 40)], "id long, text string")
+    pieces = pack_documents(df, tokenizer_path(), longest=16, keep=["id"])
+    write_buckets(pieces, f"{tmp_path}/packed")
+    for length, n in {1: 3, 2: 2, 4: 1, 8: 1, 16: 2}.items():
+        ids = spark.read.parquet(f"{tmp_path}/packed/length={length}").select("ids").collect()
+        assert [len(r.ids) for r in ids] == [4 * length] * n
+
+
 def _lower(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
 
@@ -98,6 +125,19 @@ def test_short_items_are_found_at_the_end_of_a_text(spark):
         assert got == [(2, 1, True) if "fox" in t else (0, 0, False) for t in texts]
 
 
+def test_a_benchmark_of_several_blocks_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "BENCHMARK_BYTES", 60)
+    monkeypatch.setattr(decontaminate, "_SEARCHED", 2)
+    text = lambda name: " ".join(f"{name}{i}" for i in range(14))
+    items = spark.createDataFrame([(n, text(n)) for n in "abcde"], "item_id string, text string")
+    rows = [(f"x {text(n)} y {text('b')}", n, 7) for n in "abcdez"] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "text string, _searched_text string, n_hit long")
+    found = find_contamination(df, items)
+    assert found.columns == ["text", "_searched_text", "n_words", "matches", "n_hit", "n_items", "contaminated"]
+    got = {r["_searched_text"]: (r.n_words, r.n_hit, r.n_items) for r in found.collect()}
+    assert got == {**dict.fromkeys("acde", (30, 28, 2)), "b": (30, 28, 1), "z": (30, 14, 1), None: (0, 0, 0)}
+
+
 def _fingerprint(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", _lower(text))
     shingles = [" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
