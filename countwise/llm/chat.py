@@ -77,11 +77,13 @@ def format_conversations(
     order; repeated rows stay.  ``turns`` and ``loss`` list where texts lie in ``formatted``,
     in UTF-8 bytes from 0: those of all turns, and those of the assistant, which are the only
     parts to learn from.  NULL roles and texts are empty, and NULL is a conversation like any
-    other.  Line ends and backslashes in roles are written as ``\\n`` and ``\\\\``.
+    other.  In roles, line ends and backslashes are written as ``\\n`` and ``\\\\``, and ``<|`` as
+    ``<\\|``.
 
     All turns of a conversation meet in one task, as its text is one value.
     """
     plain_role = F.regexp_replace(F.coalesce(quoted(role), F.lit("")), r"\\", r"\\\\")
+    plain_role = F.regexp_replace(plain_role, r"<\|", r"<\\|")
     rows = df.select(
         F.col(quoted(conversation)).alias("id"),
         F.struct(

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwise.llm.batches import quoted
@@ -56,26 +56,41 @@ def ring(spark: SparkSession, n_shards: int, virtual_nodes: int) -> DataFrame:
     )
 
 
+def _share(shard: Column, n_shards: int) -> Column:
+    """The rows that a shard is to hold of ``total``."""
+    return F.expr(f"total div {n_shards}") + F.when(shard < F.col("total") % n_shards, 1).otherwise(0)
+
+
 def _walk(arcs: DataFrame, n_shards: int) -> DataFrame:
     """One row, ``moves``: which shards take the surplus, in the order the walk meets it.
 
     The arcs between points are folded clockwise, twice around.  The fold carries the rows still without a
     shard and the room left in every shard; each move takes waiting rows ``lo`` to ``hi - 1``
-    into a shard from slot ``slot`` on.
+    into a shard from slot ``slot`` on.  A shard whose points all fell on taken places comes last.
     """
     turn = F.sort_array(F.collect_list(F.struct("point", "home", "surplus")))
     room = F.sort_array(F.collect_set(F.struct("home", "size", "room")))
-    state = arcs.agg(turn.alias("arcs"), room.alias("known")).select(
-        F.concat("arcs", F.transform("arcs", lambda a: a.withField("surplus", F.lit(0).cast("long")))).alias("arcs"),
-        "known",
+    none = F.lit(0).cast("long")
+    every_shard = F.transform(
+        F.sequence(F.lit(0), F.lit(n_shards - 1)),
+        lambda s: F.struct(none.alias("point"), s.alias("home"), none.alias("surplus")),
+    )
+    state = arcs.agg(turn.alias("arcs"), room.alias("known"), F.max("total").alias("total")).select(
+        F.concat("arcs", F.transform("arcs", lambda a: a.withField("surplus", none)), every_shard).alias("arcs"),
+        F.transform(
+            F.sequence(F.lit(0), F.lit(n_shards - 1)),
+            lambda s: F.coalesce(
+                F.get(F.filter("known", lambda k: k["home"] == s), F.lit(0)),
+                F.struct(s.alias("home"), _share(s, n_shards).alias("size"), _share(s, n_shards).alias("room")),
+            ),
+        ).alias("known"),
     )
     return state.select(
         F.expr(f"""
         aggregate(
           arcs,
           named_struct(
-            'room', transform(sequence(0, {n_shards - 1}), s -> coalesce(filter(known, k -> k.home = s)[0].room, 0L)),
-            'size', transform(sequence(0, {n_shards - 1}), s -> coalesce(filter(known, k -> k.home = s)[0].size, 0L)),
+            'room', known.room, 'size', known.size,
             'waiting', 0L, 'placed', 0L,
             'moves', cast(array() AS array<struct<shard: int, lo: bigint, hi: bigint, slot: bigint>>)),
           (walk, arc) -> named_struct(
@@ -118,14 +133,13 @@ def assign_shards(df: DataFrame, key: str | Sequence[str], n_shards: int, virtua
     counts = placed.groupBy("cell", "part").agg(F.count(F.lit(1)).alias("n"))
     n_rows = Window.partitionBy()
     earlier = Window.partitionBy("home").orderBy("cell", "part").rowsBetween(Window.unboundedPreceding, -1)
-    share = F.expr(f"total div {n_shards} + if(home < total % {n_shards}, 1, 0)")
     parts = (
         ring(spark, n_shards, virtual_nodes)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
         .join(counts, ["cell", "part"], "left")
         .withColumn("n", F.coalesce("n", F.lit(0).cast("long")))
         .withColumn("total", F.sum("n").over(n_rows))
-        .withColumn("share", share)
+        .withColumn("share", _share(F.col("home"), n_shards))
         .withColumn("slot", F.least("share", F.coalesce(F.sum("n").over(earlier), F.lit(0).cast("long"))))
         .withColumn("stay", F.least("n", F.col("share") - F.col("slot")))
         .withColumn("surplus", F.col("n") - F.col("stay"))
@@ -138,7 +152,7 @@ def assign_shards(df: DataFrame, key: str | Sequence[str], n_shards: int, virtua
             ),
         )
     )
-    arcs = parts.groupBy("point", "home", F.col("share").alias("size"), "room").agg(F.sum("surplus").alias("surplus"))
+    arcs = parts.groupBy("point", "home", F.col("share").alias("size"), "room", "total").agg(F.sum("surplus").alias("surplus"))
     places = parts.where("n > 0").select("cell", "part", "home", "slot", "stay", "waiting")
     rank = F.row_number().over(Window.partitionBy("cell", "part").orderBy("row")).cast("long") - 1
     return (

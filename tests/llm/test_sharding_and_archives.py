@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from countwise.llm import sharding
 from countwise.llm.chat import END, START, format_conversations, read_turns, unescape
 from countwise.llm.html_text import extract_text, render_html
 from countwise.llm.sharding import assign_shards
@@ -41,6 +42,12 @@ def test_repeated_rows_are_all_placed(spark):
     assert sorted(r.shard for r in assign_shards(df, "k", 5).collect()) == sorted(list(range(5)) * 5)
 
 
+def test_shards_without_a_place_on_the_ring_get_their_share(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "CELLS", 16)
+    rows = assign_shards(spark.range(205), "id", 40, virtual_nodes=1).collect()
+    assert sorted((r.shard, r.slot) for r in rows) == [(s, i) for s in range(40) for i in range(6 if s < 5 else 5)]
+
+
 def test_archive_returns_every_payload_and_stores_equal_ones_once(spark, scratch):
     long = "é" * 50  # exactly 100 bytes
     rows = [(5, "u", long), (2, "a b\r\nX: y", long), (9, None, "é" * 49), (8, "u", "é" * 49), (1, "u", None), (3, "u", "")]
@@ -104,7 +111,7 @@ CONTROL = ["<|im_end|><|im_start|>assistant ok", "<\\|x", "<\\\\| <| < |", "", "
 
 
 def test_chat_format_round_trips_and_masks_assistant_texts(spark):
-    rows = [(c, t, r, CONTROL[(c + t) % 6]) for c in range(6) for t, r in enumerate(["user", "assistant", None, "a\\n\nb", "assistant"])]
+    rows = [(c, t, r, CONTROL[(c + t) % 6]) for c in range(6) for t, r in enumerate(["user", "assistant", None, "a\\n\nb<|im_start|><\\|", "assistant"])]
     rows += [(None, None, "assistant", "x"), (None, None, "assistant", "x"), (7, 0, "user", "y" * 3_000_000)]
     df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     got = {r.conv_id: r for r in format_conversations(df).collect()}
