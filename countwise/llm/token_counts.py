@@ -42,6 +42,7 @@ CHUNK = 256
 SLOT_BITS = 21
 MOST_STATES = 150_000
 _SPREAD = 0x9E3779B97F4A7C15
+_LATIN = "".join(map(chr, range(256)))
 
 
 def _byte_characters() -> list[str]:
@@ -51,6 +52,14 @@ def _byte_characters() -> list[str]:
     return [chr(b) if b in printable else chr(next(rest)) for b in range(256)]
 
 
+def _is_latin(text: str) -> bool:
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class Transducer:
     """Token counts for a lower-casing byte-pair tokenizer with word-end tokens.
 
@@ -73,8 +82,11 @@ class Transducer:
             raise ValueError("only lower-casing byte-pair tokenizers with word-end tokens are supported")
         pattern = splitter["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern)
-        # The same pattern for lower-case ASCII, which the standard library reads faster.
-        self.ascii_pieces = re.compile(pattern.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII)
+        # The same pattern for texts in Latin-1, which the standard library reads faster.
+        latin = pattern
+        for kind in (r"\p{L}", r"\p{N}", r"\s"):
+            latin = latin.replace(kind, re.escape("".join(regex.findall(kind, _LATIN))))
+        self.latin_pieces = re.compile(latin)
         self.marks = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special = regex.compile("|".join(map(regex.escape, self.marks)) or r"(?!)")
         self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
@@ -160,8 +172,8 @@ class Transducer:
         self.table[slot], self.change[slot], self.token[slot] = key << 24 | number, change, self.ids[token]
         self.learned += 1
 
-    def _slots(self, keys: np.ndarray) -> np.ndarray:
-        """Where the transitions of ``keys`` lie in the hash table; new ones are compiled."""
+    def _slots(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the transitions of ``keys`` lie in the hash table, and their entries; new ones are compiled."""
         slots = ((keys.astype(np.uint64) * np.uint64(_SPREAD)) >> np.uint64(self.shift)).astype(np.int64)
         found = self.table[slots]
         wrong = np.flatnonzero(found >> 24 != keys)
@@ -172,7 +184,7 @@ class Transducer:
             slots[wrong] = np.where(empty, slots[wrong], (slots[wrong] + 1) % self.slots)
             found[wrong] = self.table[slots[wrong]]
             wrong = wrong[found[wrong] >> 24 != keys[wrong]]
-        return slots
+        return slots, found
 
     def _run(
         self,
@@ -189,9 +201,9 @@ class Transducer:
         lanes = np.searchsorted(-lengths[order], -np.arange(int(lengths.max(initial=0))), side="left")
         for n in lanes.tolist():
             here = at[:n]
-            slots = self._slots(states[:n] << 9 | symbols[here])
+            slots, found = self._slots(states[:n] << 9 | symbols[here])
             written[here] = output[slots]
-            states[:n] = self.table[slots] & 0xFFFFFF
+            states[:n] = found & 0xFFFFFF
             at[:n] += 1
         exits = np.empty_like(states)
         exits[order] = states
@@ -261,8 +273,8 @@ class Transducer:
         streams = []
         for text in texts:
             text = text or ""
-            if text.isascii():
-                pieces = self.ascii_pieces.findall(text.lower())
+            if _is_latin(text):  # and so in NFC
+                pieces = self.latin_pieces.findall(text.lower())
             else:
                 pieces = self.pieces.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
             streams.append(" ".join([*pieces, ""]).encode("utf-8", "replace"))

@@ -22,7 +22,7 @@ from countwise.llm.toxicity import fit_toxicity, score_toxicity
 
 ODD = [
     None, "", "   ", "a", "it's 'sound ''s we'll I'M", "İstanbul ΣΑΣ é J̌ Ä ẞ ǅ", "x\x1cy \x85z\xa0q　w", "\x00a\x00 b",
-    "<|endoftext|>a<|startoftext|><|endoftext|>", "q" * 3000, "你好" * 900 + " ok", "12345 9a9 %%%.&&&,", "ab" * 700 + " " + "zx" * 800,
+    "<|endoftext|>a<|startoftext|><|endoftext|>", "q" * 3000, "你好" * 900 + " ok", "12345 9a9 %%%.&&&,", "".join(map(chr, range(256))), " a".join(map(chr, range(256))), "ab" * 700 + " " + "zx" * 800,
 ]
 
 
