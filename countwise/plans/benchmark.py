@@ -7,19 +7,29 @@ copy number is a second join key, so copies never join each other and the
 output grows with the copies.  Each configuration runs the partitioned join to
 completion (no-op sink) and is timed; the bytes and rows reported are those of
 that run, and the published seconds are listed beside it.
+
+A task never sorts more than about ``TASK_BYTES`` of input.  Inputs too large for that are
+first written in slices of their keys, and a configuration joins some slices or copies after
+another, each time with its number of partitions; its seconds are those of all its joins.
 """
 
 from __future__ import annotations
 
+import math
 import time
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from countwise.operators.joins import inner_join_partitioned
+from countwise.session import fresh_dir
 from countwise.sources.tables import read_table
 
+#: Input bytes that one join task gets; sorted rows take about three times as much memory.
+TASK_BYTES = 256 << 20
+
 # The published Spark runs: (input size in GB, partitions, seconds).
 PUBLISHED_RUNS = [
     (0.8, 1, 78), (0.8, 2, 77), (0.8, 4, 70),
@@ -54,6 +64,24 @@ def _size(df: DataFrame, payload: str) -> tuple[int, int]:
     return rows, 8 * rows + text
 
 
+def _sliced(df: DataFrame, slices: int, folder: str) -> DataFrame:
+    """``df`` with its ``slice`` from 0, which equal keys share, written so that a slice can be read alone."""
+    if slices == 1:
+        return df.withColumn("slice", F.lit(0))
+    df.withColumn("slice", F.pmod(F.xxhash64("k"), F.lit(slices)).cast("int")).write.partitionBy("slice").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def _rounds(slices: int, copies: int, slice_bytes: float, partitions: int) -> Iterator[tuple[int, int, int]]:
+    """What to join at a time so that no task gets too much: the first slice, the one after the last, and the copies."""
+    fitting = max(1, int(partitions * TASK_BYTES // max(slice_bytes, 1)))
+    some_copies = min(copies, fitting)
+    some_slices = fitting // some_copies
+    for first in range(0, slices, some_slices):
+        for done in range(0, copies, some_copies):
+            yield first, min(first + some_slices, slices), min(some_copies, copies - done)
+
+
 def timed_join_workload(spark: SparkSession, tables: str, unit_bytes: int | None = None) -> DataFrame:
     """One row per published configuration: its partitions, the bytes and rows really joined, and seconds.
 
@@ -63,16 +91,23 @@ def timed_join_workload(spark: SparkSession, tables: str, unit_bytes: int | None
     left = read_table(spark, tables, "left_records").select("k", "lv")
     right = read_table(spark, tables, "right_records").select("k", "rv")
     rows, size = (a + b for a, b in zip(_size(left, "lv"), _size(right, "rv")))
+    slices = max(1, math.ceil(size / TASK_BYTES))
+    folder = fresh_dir(spark, "join-slices") if slices > 1 else ""
+    left, right = _sliced(left, slices, f"{folder}/left"), _sliced(right, slices, f"{folder}/right")
     results = []
     for gb, partitions, published in PUBLISHED_RUNS:
         step = round(gb / 0.8)
         copies = step if unit_bytes is None else max(1, round(step * unit_bytes / max(size, 1)))
-        joined = inner_join_partitioned(copies_of(left, copies), copies_of(right, copies), ["k", "_copy"], partitions)
-        pairs = Observation()
-        start = time.perf_counter()
-        joined.observe(pairs, F.count(F.lit(1)).alias("n")).write.format("noop").mode("append").save()
-        seconds = time.perf_counter() - start
+        seconds, output_rows = 0.0, 0
+        for first, end, some in _rounds(slices, copies, size / slices, partitions):
+            sides = [copies_of(side.where(F.col("slice").between(first, end - 1)).drop("slice"), some) for side in (left, right)]
+            joined = inner_join_partitioned(*sides, ["k", "_copy"], partitions)
+            pairs = Observation()
+            start = time.perf_counter()
+            joined.observe(pairs, F.count(F.lit(1)).alias("n")).write.format("noop").mode("append").save()
+            seconds += time.perf_counter() - start
+            output_rows += pairs.get["n"]
         results.append(
-            (gb, partitions, copies, size * copies, rows * copies, pairs.get["n"], round(seconds, 3), float(published))
+            (gb, partitions, copies, size * copies, rows * copies, output_rows, round(seconds, 3), float(published))
         )
     return spark.createDataFrame(results, RESULT_SCHEMA)

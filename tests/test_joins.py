@@ -83,6 +83,28 @@ def test_copies_join_only_themselves(spark, data_dir):
     assert all(r.output_rows == base * r.copies and r.seconds > 0 for r in rows)
 
 
+def test_join_workload_gives_no_task_more_than_its_share(spark, data_dir, monkeypatch):
+    from countwise.plans import benchmark
+
+    sizes, join = [], benchmark.inner_join_partitioned
+
+    def spy(left, right, on, n):
+        sizes.append(sum(benchmark._size(side, column)[1] for side, column in ((left, "lv"), (right, "rv"))) / n)
+        return join(left, right, on, n)
+
+    tables = f"{data_dir}/sf0.001"
+    whole = benchmark.timed_join_workload(spark, tables).collect()
+    monkeypatch.setattr(benchmark, "inner_join_partitioned", spy)
+    monkeypatch.setattr(benchmark, "PUBLISHED_RUNS", [r for r in benchmark.PUBLISHED_RUNS if r[:2] in {(0.8, 1), (2.4, 4)}])
+    limit = whole[0].input_bytes // 3
+    monkeypatch.setattr(benchmark, "TASK_BYTES", limit)
+    parts = benchmark.timed_join_workload(spark, tables).collect()
+    # Slices follow the keys, so the one with the most frequent key is larger than the others.
+    assert len(sizes) > 2 and max(sizes) < 2 * limit
+    columns = ("published_gb", "partitions", "copies", "input_bytes", "input_rows", "output_rows")
+    assert {tuple(r[c] for c in columns) for r in parts} < {tuple(r[c] for c in columns) for r in whole}
+
+
 def test_two_key_join_spreads_a_hot_key_and_plans_for_many_tasks(spark):
     left = spark.range(3).selectExpr("1L AS a", "2L AS b", "id AS lv")
     right = spark.range(3000).selectExpr("1L AS a", "2L AS b", "id AS rv")
